@@ -52,4 +52,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputes from the last checkpoint rather than from the first round.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so writing the checkpoint does not compute the lineage a second time.
+    held = df.persist()
+    out = held.checkpoint(eager=True)
+    held.unpersist()
+    return out
