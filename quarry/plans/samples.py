@@ -192,17 +192,15 @@ SAMPLE_COLUMN_SIMILARITIES_SQL = _column_similarities_sql()
 
 
 def column_cosines(df: DataFrame, col: str, width: int) -> DataFrame:
-    """Cosine similarity of every pair of slots (null for an all-zero slot), one pass."""
-    xs = [V.slot(col, i) for i in range(width)]
-    aggs = [F.sum(xs[i] * xs[j]).alias(f"p{i}_{j}") for i in range(width) for j in range(i, width)]
-    wide = df.agg(*aggs)
+    """Cosine similarity of every pair of slots (null for an all-zero slot) from the
+    width x width Gram matrix, which one aggregation pass produces."""
+    g = V.gram_matrix(df, col, width)
     rows = []
     for i in range(width):
         for j in range(i + 1, width):
-            cos = F.when((F.col(f"p{i}_{i}") == 0) | (F.col(f"p{j}_{j}") == 0), F.lit(None)).otherwise(
-                F.col(f"p{i}_{j}") / F.sqrt(F.col(f"p{i}_{i}") * F.col(f"p{j}_{j}")))
-            rows.append(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), cos.alias("cosine")))
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+            ok = g[i, i] > 0 and g[j, j] > 0
+            rows.append((i, j, float(g[i, j] / math.sqrt(g[i, i] * g[j, j])) if ok else None))
+    return df.sparkSession.createDataFrame(rows, "i int, j int, cosine double")
 
 
 def sample_column_similarities(spark: SparkSession, root: str) -> DataFrame:
@@ -280,20 +278,21 @@ SAMPLE_CORRELATIONS_SQL = _correlations_sql()
 
 
 def sample_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every pair among x0..x15 and target, in one aggregation."""
+    """Pearson correlation of every pair among x0..x15 and target (null when a series is
+    constant), from Spark's correlation matrix over one vector column."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation
+
     data = usable(spark, root, need=("target",))
-    cols = {n: V.slot("features", i) for i, n in enumerate(SLOTS)}
-    cols["target"] = F.col("target")
+    vec = data.select(array_to_vector(F.concat("features", F.array(F.col("target")))).alias("v"))
+    m = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
     names = SLOTS + ["target"]
-    aggs, pairs = [], []
+    rows = []
     for i, a in enumerate(names):
-        for b in names[i + 1:]:
-            aggs.append(F.corr(cols[a], cols[b]).alias(f"{a}__{b}"))
-            pairs.append((a, b))
-    wide = data.agg(*aggs)
-    rows = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                     F.nanvl(F.col(f"{a}__{b}"), F.lit(None)).alias("r")) for a, b in pairs]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        for j in range(i + 1, len(names)):
+            r = float(m[i, j])
+            rows.append((a, names[j], None if math.isnan(r) else r))
+    return spark.createDataFrame(rows, "a string, b string, r double")
 
 
 # ---------------------------------------------------------------- hypothesis tests
