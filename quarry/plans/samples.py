@@ -763,3 +763,74 @@ def sample_libsvm_round_trip(spark: SparkSession, root: str, folder: str | None
     log.info("dense lines read back: %s", dense.count())
     back = files.read_libsvm(spark, f"{base}/sparse", WIDTH)
     return back.select("label", V.to_array("features").alias("features"))
+
+
+# ---------------------------------------------------------------- models updated by a stream
+
+def _usable_stream(spark: SparkSession, root: str, need: tuple[str, ...] = ()) -> DataFrame:
+    from quarry.streaming.runner import table_stream
+
+    s = table_stream(spark, root, "samples")
+    cond = V.usable_features(s)
+    for c in need:
+        cond = cond & F.col(c).isNotNull()
+    return s.where(cond).withColumn("features", V.as_doubles("features"))
+
+
+def sample_stream_kmeans(spark: SparkSession, root: str, k: int = 5, decay: float = 1.0,
+                         state: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Streaming k-means over the training share of the samples stream (centres start at the
+    k training rows with the smallest seeded hash, with weight 0); returns the held-out rows
+    assigned to the final centres."""
+    from quarry.streaming import models as SM
+
+    train_stream = _usable_stream(spark, root).where(seeded_fraction("sample_id", SEED) >= 0.2)
+    start = (usable(spark, root).where(seeded_fraction("sample_id", SEED) >= 0.2)
+             .orderBy(seeded_fraction("sample_id", SEED + 1), "sample_id").limit(k)
+             .select("features").collect())
+    state = state or scratch_path(spark, "stream_kmeans_state")
+    SM.run_stream_kmeans(train_stream, [r[0] for r in start], state,
+                         checkpoint or scratch_path(spark, "stream_kmeans_ckpt"), decay)
+    centres = [r["centre"] for r in SM.latest_model(spark, state).orderBy("cluster").collect()]
+    _, test = split(usable(spark, root))
+    return test.select("sample_id", SM.nearest_index("features", centres).alias("cluster"))
+
+
+def _stream_weights(spark: SparkSession, root: str, label: Column, gradient, step: float,
+                    iterations: int, name: str) -> list[float]:
+    from quarry.streaming import models as SM
+
+    need = ("target",) if name == "linear" else ("class_label",)
+    train_stream = (_usable_stream(spark, root, need).where(seeded_fraction("sample_id", SEED) >= 0.2)
+                    .withColumn("y", label))
+    state = scratch_path(spark, f"stream_{name}_state")
+    SM.run_stream_sgd(train_stream, gradient("features", "y", WIDTH), WIDTH, state,
+                      scratch_path(spark, f"stream_{name}_ckpt"), step, iterations)
+    return [r["weight"] for r in SM.latest_model(spark, state).orderBy("slot").collect()]
+
+
+def sample_stream_linear_regression(spark: SparkSession, root: str, step: float = 0.1,
+                                    iterations: int = 50) -> DataFrame:
+    """Least-squares weights (no intercept) updated by gradient steps on each micro-batch of
+    the samples stream; held-out rows get predictions and residuals."""
+    from quarry.streaming import models as SM
+
+    w = _stream_weights(spark, root, F.col("target"), SM.least_squares_gradient, step, iterations, "linear")
+    _, test = split(usable(spark, root, need=("target",)))
+    pred = SM._dot("features", w)
+    return test.select("sample_id", F.col("target").alias("label"), pred.alias("prediction"),
+                       (F.col("target") - pred).alias("residual"))
+
+
+def sample_stream_logistic_regression(spark: SparkSession, root: str, step: float = 1.0,
+                                      iterations: int = 50) -> DataFrame:
+    """Logistic weights (label class_label >= 2) updated per micro-batch; held-out rows get a
+    probability and a prediction."""
+    from quarry.streaming import models as SM
+
+    label = (F.col("class_label") >= 2).cast("double")
+    w = _stream_weights(spark, root, label, SM.logistic_gradient, step, iterations, "logistic")
+    _, test = split(usable(spark, root, need=("class_label",)))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-SM._dot("features", w)))
+    return test.select("sample_id", label.alias("label"), p.alias("probability"),
+                       (p > 0.5).cast("double").alias("prediction"))

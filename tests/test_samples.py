@@ -197,3 +197,34 @@ def test_trees_survival_isotonic_tests(spark, small):
     assert sel.selected.sum() == min(2, len(sel))
     back = S.sample_libsvm_round_trip(spark, small).toPandas()
     assert len(back) == len(_usable(small, need=("class_label",)))
+
+
+def test_stream_models(spark, small):
+    rows = _usable(small)
+    km = S.sample_stream_kmeans(spark, small).toPandas()
+    assert set(km.cluster) <= set(range(5))
+    lin = S.sample_stream_linear_regression(spark, small).toPandas()
+    assert np.allclose(lin.label - lin.prediction, lin.residual)
+    target = duck(small, "SELECT target FROM samples WHERE target IS NOT NULL").target
+    assert np.sqrt((lin.residual ** 2).mean()) < np.sqrt(((target - target.mean()) ** 2).mean()) * 1.5
+    log = S.sample_stream_logistic_regression(spark, small).toPandas()
+    assert log.probability.between(0, 1).all()
+    assert (log.label == log.prediction).mean() >= 0.6
+    assert len(rows) > 0
+
+
+def test_stream_kmeans_single_batch_is_one_weighted_step(spark, tmp_path):
+    from quarry.streaming import models as SM
+    # Two files of the same shape arrive as two micro-batches.
+    import pandas as pd
+    folder = tmp_path / "pts"
+    folder.mkdir()
+    pd.DataFrame({"features": [[0.0, 0.0], [0.0, 2.0]]}).to_parquet(folder / "a.parquet")
+    pd.DataFrame({"features": [[10.0, 10.0]]}).to_parquet(folder / "b.parquet")
+    schema = spark.read.parquet(str(folder)).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(folder))
+    state = str(tmp_path / "state")
+    SM.run_stream_kmeans(stream, [[0.0, 0.0], [10.0, 10.0]], state, str(tmp_path / "ck"), decay=0.5)
+    got = {r["cluster"]: (r["centre"], r["weight"]) for r in SM.latest_model(spark, state).collect()}
+    assert got[0][0] == pytest.approx([0.0, 1.0]) and got[0][1] == pytest.approx(1.0)
+    assert got[1][0] == pytest.approx([10.0, 10.0]) and got[1][1] == pytest.approx(1.0)
