@@ -25,18 +25,20 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
     """Precision, recall, F-beta and false-positive rate at every distinct score.
 
     Rows are first reduced to positive and negative counts per distinct score (map-side
-    combined). Cumulative counts from the highest score down are then taken over that
-    distinct-score table, which is small compared with the scored rows. Areas use the
+    combined). Cumulative counts from the highest score down are range-partitioned sums
+    with range offsets, so no single task holds every distinct score. Areas use the
     trapezoid rule over the ROC points (from (0, 0) to (1, 1)) and over the
     precision-recall points (starting at recall 0 with the first precision).
     """
     per = (scored.groupBy(F.col(score).cast("double").alias("threshold"))
            .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("pos"),
                 F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg")))
-    w = Window.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    from quarry.operators.topk import cumulative_sums
+
     totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    cum = (per.select("threshold", F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"))
-           .crossJoin(totals))
+    cum = (cumulative_sums(per, F.col("threshold").desc(), ["pos", "neg"])
+           .select("threshold", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"))
+           .crossJoin(F.broadcast(totals)))
     b2 = beta * beta
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     rec = F.when(F.col("P") > 0, F.col("tp") / F.col("P")).otherwise(F.lit(0.0))
@@ -44,11 +46,14 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
     fpr = F.when(F.col("N") > 0, F.col("fp") / F.col("N")).otherwise(F.lit(0.0))
     points = cum.select("threshold", prec.alias("precision"), rec.alias("recall"),
                         f.alias("f1"), fpr.alias("fpr")).cache()
-    order = Window.orderBy(F.col("threshold").desc())
-    seg = points.select("threshold", "precision", "recall", "fpr",
-                        F.lag("recall", 1, 0.0).over(order).alias("r0"),
-                        F.lag("fpr", 1, 0.0).over(order).alias("f0"),
-                        F.lag("precision", 1).over(order).alias("p0"))
+    # Each point's predecessor (next higher threshold) comes from a self-join on the
+    # threshold rank, which the range-partitioned sums already order.
+    ranked = cumulative_sums(points.withColumn("_one", F.lit(1)), F.col("threshold").desc(), ["_one"])
+    prev = ranked.select((F.col("cum__one") + 1).alias("k"), F.col("recall").alias("r0"),
+                         F.col("fpr").alias("f0"), F.col("precision").alias("p0"))
+    seg = (ranked.withColumnRenamed("cum__one", "k").join(prev, "k", "left")
+           .select("threshold", "precision", "recall", "fpr", F.coalesce("r0", F.lit(0.0)).alias("r0"),
+                   F.coalesce("f0", F.lit(0.0)).alias("f0"), "p0"))
     seg = seg.select("*", F.coalesce("p0", "precision").alias("p0f"))
     areas = seg.agg(
         F.sum((F.col("fpr") - F.col("f0")) * (F.col("recall") + F.col("r0")) / 2).alias("roc"),

@@ -26,3 +26,22 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     return (first.withColumn(rank_name, F.row_number().over(
         Window.partitionBy(*group_cols).orderBy(*order)))
             .where(F.col(rank_name) <= k))
+
+
+def cumulative_sums(df: DataFrame, order: Column, values: list[str], ranges: int = 64) -> DataFrame:
+    """Running totals of ``values`` along a global ``order`` (a total order), without
+    moving the whole table into one task.
+
+    Rows are range-partitioned along the order; each range is summed, the small table of
+    range totals gives every range its starting offset, and rows add their range offset to
+    their running total inside the range. Adds ``cum_<value>`` columns.
+    """
+    ranged = df.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id())
+    totals = ranged.groupBy("_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0))
+                                        .alias(f"_o_{v}") for v in values])
+    inside = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(v).over(inside).alias(f"_c_{v}") for v in values])
+    return (local.join(F.broadcast(offsets), "_range")
+            .select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_c_{v}")).alias(f"cum_{v}") for v in values]))
