@@ -277,15 +277,16 @@ WITH u AS (SELECT {cols} FROM (SELECT features AS f, target FROM samples
 SAMPLE_CORRELATIONS_SQL = _correlations_sql()
 
 
-def sample_correlations(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every pair among x0..x15 and target (null when a series is
-    constant), from Spark's correlation matrix over one vector column."""
+def sample_correlations(spark: SparkSession, root: str, method: str = "pearson") -> DataFrame:
+    """Correlation (Pearson by default, or Spearman) of every pair among x0..x15 and target
+    (null when a series is constant), from Spark's correlation matrix over one vector
+    column."""
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Correlation
 
     data = usable(spark, root, need=("target",))
     vec = data.select(array_to_vector(F.concat("features", F.array(F.col("target")))).alias("v"))
-    m = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    m = Correlation.corr(vec, "v", method).first()[0].toArray()
     names = SLOTS + ["target"]
     rows = []
     for i, a in enumerate(names):
