@@ -27,6 +27,6 @@ def seeded_fraction(key: Column | str, seed: int) -> Column:
 
 
 def seeded_fraction_sql(key_sql: str, seed: int) -> str:
-    """The same fraction as DuckDB SQL text, for oracle queries."""
+    """The same fraction as DuckDB SQL text, for checking results in another engine."""
     return (f"(('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, {_HEX_DIGITS}))"
             f"::BIGINT)::DOUBLE / {_SCALE!r}")

@@ -56,11 +56,17 @@ def product_csv_group_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Classifications entered more than once in the raw lines, with the first entry's name
     and brand (first = smallest line number)."""
     rec = product_records(spark, root)
-    total = rec.agg(F.count(F.lit(1)).alias("rows"),
-                    F.count_if(F.col("use_yn") == "Y").alias("use_y")).first()
+    # One scan: per-classification counts (with the 'Y' count carried along) are cached, the
+    # reported totals are summed from that small table, and the duplicates filtered from it.
+    groups = (rec.groupBy("product_classification")
+              .agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("use_yn") == "Y").alias("use_y"),
+                   F.min_by(F.struct("product_nm", "brand_line"), F.col("line_no")).alias("_first"))
+              .cache())
+    total = groups.agg(F.sum("cnt").alias("rows"), F.sum("use_y").alias("use_y")).first()
     log.info("product lines: %s rows, %s with use_yn = 'Y'", total["rows"], total["use_y"])
-    return quality.duplicate_groups(rec, ["product_classification"], "line_no",
-                                    ["product_nm", "brand_line"])
+    return groups.where(F.col("cnt") > 1).select(
+        "product_classification", "cnt", F.col("_first.product_nm").alias("product_nm"),
+        F.col("_first.brand_line").alias("brand_line"))
 
 
 # ---------------------------------------------------------------- grouped key match
@@ -83,7 +89,7 @@ FROM r WHERE product_classification || product_nm || brand_line = '0fenipo18'
 def grouped_key_match(lines: DataFrame, value: str, sep: str = "") -> DataFrame:
     """Rows whose key (first three comma fields joined by ``sep``) equals ``value``.
 
-    The reference behaviour of joining without a separator is kept as the default, so
+    Joining without a separator is the default (the original key layout), so
     ('ab', 'c') and ('a', 'bc') share a key. The match is a filter: no shuffle.
     """
     parts = split_fields("line", ",")

@@ -44,7 +44,7 @@ def test_kmeans_assigns_nearest_and_from_centers(spark, medium):
     X = np.array([f for _, f, _ in rows])
     got = S.sample_kmeans_from_centers(spark, medium).orderBy("cluster").toPandas()
     C = np.array([np.asarray(c) for c in got.centre])
-    # Reference Lloyd iterations in NumPy from the five smallest ids.
+    # Lloyd iterations in NumPy from the five smallest ids, for comparison.
     order = np.argsort([i for i, _, _ in rows])
     ref = X[order[:5]].copy()
     for _ in range(100):
