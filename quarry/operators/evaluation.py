@@ -35,10 +35,11 @@ def binary_metrics(scored: DataFrame, score: str = "score", label: str = "label"
                 F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("neg")))
     from quarry.operators.topk import cumulative_sums
 
-    totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    per = per.cache()
+    totals = per.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).first()
     cum = (cumulative_sums(per, F.col("threshold").desc(), ["pos", "neg"])
-           .select("threshold", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"))
-           .crossJoin(F.broadcast(totals)))
+           .select("threshold", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
+                   F.lit(totals["P"] or 0).alias("P"), F.lit(totals["N"] or 0).alias("N")))
     b2 = beta * beta
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     rec = F.when(F.col("P") > 0, F.col("tp") / F.col("P")).otherwise(F.lit(0.0))

@@ -325,8 +325,9 @@ def page_view_ab_test(spark: SparkSession, root: str, peace: int = 0, window: in
         stats = stats.withColumn("df", F.pow(se_a + se_b, 2) / (
             F.pow(se_a, 2) / (F.col("n_a") - 1) + F.pow(se_b, 2) / (F.col("n_b") - 1)))
         stats = stats.withColumn("p_value", p_udf("t", "df"))
-        first_hit = stats.where(F.col("p_value") < alpha).agg(F.min("_k").alias("_stop"))
-        out = stats.crossJoin(first_hit).where(F.col("_stop").isNull() | (F.col("_k") <= F.col("_stop")))
+        stats = stats.cache()  # one row per day
+        stop = stats.where(F.col("p_value") < alpha).agg(F.min("_k")).first()[0]
+        out = stats if stop is None else stats.where(F.col("_k") <= F.lit(stop))
         return out.select("batch_day", "n_a", "n_b", "mean_a", "mean_b", "var_a", "var_b", "t",
                           "df", "p_value")
 
