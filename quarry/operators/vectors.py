@@ -41,9 +41,9 @@ def to_array(col: str) -> Column:
     return vector_to_array(F.col(col))
 
 
-def gram_matrix(df: DataFrame, col: str, width: int, centred: bool = False):
-    """The width x width matrix X^T X (or the sample covariance when ``centred``), from one
-    aggregation with one sum per slot pair; returns a NumPy array."""
+def gram_and_covariance(df: DataFrame, col: str, width: int):
+    """X^T X and the sample covariance from one aggregation pass (one sum per slot pair and
+    per slot); returns two NumPy arrays."""
     import numpy as np
 
     xs = [slot(col, i) for i in range(width)]
@@ -54,11 +54,16 @@ def gram_matrix(df: DataFrame, col: str, width: int, centred: bool = False):
     for i in range(width):
         for j in range(i, width):
             g[i, j] = g[j, i] = r[f"p{i}_{j}"]
-    if not centred:
-        return g
     n = r["n"]
     s = np.array([r[f"s{i}"] for i in range(width)])
-    return (g - np.outer(s, s) / n) / (n - 1)
+    cov = (g - np.outer(s, s) / n) / (n - 1) if n > 1 else np.full((width, width), np.nan)
+    return g, cov
+
+
+def gram_matrix(df: DataFrame, col: str, width: int, centred: bool = False):
+    """The width x width matrix X^T X (or the sample covariance when ``centred``)."""
+    g, cov = gram_and_covariance(df, col, width)
+    return cov if centred else g
 
 
 def dct_matrix(n: int):

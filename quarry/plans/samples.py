@@ -216,8 +216,7 @@ def sample_pca_svd(spark: SparkSession, root: str, k: int = 3, projected: str |
     from pyspark.ml.feature import PCA
 
     data = usable(spark, root).cache()
-    cov = V.gram_matrix(data, "features", WIDTH, centred=True)
-    gram = V.gram_matrix(data, "features", WIDTH, centred=False)
+    gram, cov = V.gram_and_covariance(data, "features", WIDTH)
     ev = np.sort(np.linalg.eigvalsh(cov))[::-1]
     sv = np.sqrt(np.clip(np.sort(np.linalg.eigvalsh(gram))[::-1], 0, None))
     share = ev / ev.sum()
