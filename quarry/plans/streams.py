@@ -369,10 +369,23 @@ def running_count_stream(stream: DataFrame) -> DataFrame:
         _running_counts, _RUNNING_SCHEMA, "total long", "append", GroupStateTimeout.NoTimeout)
 
 
-def page_view_member_running_count(spark: SparkSession, root: str) -> DataFrame:
+def page_view_member_running_count(spark: SparkSession, root: str, output: str | None = None,
+                                   checkpoint: str | None = None) -> DataFrame:
+    """Per-member running view counts from the view stream, one row per record.
+
+    Uses the range-partitioned running count, so a member holding a large share of the
+    views is spread over many tasks (``running_count_stream`` keeps the count as
+    per-key state instead, for streams without such hot keys)."""
+    from quarry.session import scratch_path
+    from quarry.streaming import models as SM
+
     _utc(spark)
-    stream = running_count_stream(table_stream(spark, root, "page_views"))
-    return stream_job(spark, stream, lambda b, _i: b, lambda p: p.drop("_batch"), "running_count")
+    output = output or scratch_path(spark, "running_count_out")
+    SM.run_keyed_running_count(table_stream(spark, root, "page_views"), "member_id",
+                               ["logged_at", "view_id"], ["view_id"], output,
+                               scratch_path(spark, "running_count_state"),
+                               checkpoint or scratch_path(spark, "running_count_ckpt"))
+    return spark.read.parquet(output).select("view_id", "member_id", "running")
 
 
 # ---------------------------------------------------------------- SQL per micro-batch

@@ -130,3 +130,50 @@ def logistic_gradient(features: str, label: str, width: int):
         r = data.agg(*[F.avg(F.col(features)[i] * err).alias(f"g{i}") for i in range(width)]).first()
         return [r[f"g{i}"] for i in range(width)]
     return grad
+
+
+TOTALS_SCHEMA = "key long, total long"
+
+
+def run_keyed_running_count(stream: DataFrame, key: str, order: list[str], keep: list[str],
+                            output: str, state: str, checkpoint: str) -> None:
+    """Per-key running count emitted once per record, without sending a key's rows to one task.
+
+    Inside each micro-batch, rows are put in (key, order..., row) order and range-partitioned
+    along it; running totals within ranges plus range offsets give every row its position,
+    and the key's first position turns it into a within-key count. Counts of earlier batches
+    come from the totals table written by the previous batch; each batch writes its rows to
+    ``output/_batch=<id>`` and the updated totals to ``state/_batch=<id>`` (both overwritten
+    on replay)."""
+    from quarry.operators.topk import cumulative_sums
+
+    spark = stream.sparkSession
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        try:
+            prev_all = spark.read.parquet(state)
+            last = prev_all.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
+            prev = (prev_all.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN) if last is not None
+                    else spark.createDataFrame([], TOTALS_SCHEMA))
+        except Exception:  # first batch: no totals yet
+            prev = spark.createDataFrame([], TOTALS_SCHEMA)
+        cols = list(dict.fromkeys([key, *order, *keep]))
+        rows = (batch.where(F.col(key).isNotNull()).select(*cols)
+                .withColumn("_u", F.monotonically_increasing_id()).withColumn("_one", F.lit(1)))
+        ordering = [F.col(key), *[F.col(c) for c in order], F.col("_u")]
+        ranked = cumulative_sums(rows, F.struct(*ordering), ["_one"]).persist()
+        first = ranked.groupBy(key).agg(F.min("cum__one").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        base = first.join(prev.withColumnRenamed("key", key), key, "left").select(
+            key, "_first", "_n", F.coalesce("total", F.lit(0)).alias("_prev"))
+        out = ranked.join(base, key).select(
+            *keep, key, (F.col("_prev") + F.col("cum__one") - F.col("_first") + 1).alias("running"))
+        out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        totals = (prev.withColumnRenamed("key", key)
+                  .join(base.select(key, (F.col("_prev") + F.col("_n")).alias("_new")), key, "full")
+                  .select(F.col(key).alias("key"), F.coalesce("_new", "total").cast("long").alias("total")))
+        totals.write.mode("overwrite").parquet(f"{state.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        ranked.unpersist()
+
+    q = (stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()

@@ -62,3 +62,28 @@ def test_blocklist_restart_writes_no_batch_twice(spark, small, tmp_path):
     import os
     batches = [d for d in os.listdir(out) if d.startswith("_batch=")]
     assert len(batches) == 1
+
+
+def test_running_count_across_batches_with_hot_key(spark, tmp_path):
+    import pandas as pd
+    from quarry.streaming import models as SM
+    folder = tmp_path / "views"
+    folder.mkdir()
+    base = pd.Timestamp("2026-03-01", tz="UTC")
+    first = pd.DataFrame({"member_id": [1] * 300 + [2, 2], "view_id": list(range(300)) + [7, 7],
+                          "logged_at": [base + pd.Timedelta(seconds=i) for i in range(300)] + [base] * 2})
+    second = pd.DataFrame({"member_id": [1, 3], "view_id": [900, 901],
+                           "logged_at": [base + pd.Timedelta(hours=1)] * 2})
+    first.to_parquet(folder / "a.parquet", coerce_timestamps="us")
+    second.to_parquet(folder / "b.parquet", coerce_timestamps="us")
+    schema = spark.read.parquet(str(folder)).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(folder))
+    out = str(tmp_path / "out")
+    SM.run_keyed_running_count(stream, "member_id", ["logged_at", "view_id"], ["view_id"], out,
+                               str(tmp_path / "state"), str(tmp_path / "ck"))
+    got = spark.read.parquet(out).toPandas()
+    m1 = got[got.member_id == 1].sort_values("running")
+    assert list(m1.running) == list(range(1, 302)) and m1.view_id.iloc[-1] == 900
+    assert list(m1.view_id.iloc[:300]) == list(range(300))
+    assert sorted(got[got.member_id == 2].running) == [1, 2]
+    assert list(got[got.member_id == 3].running) == [1]
