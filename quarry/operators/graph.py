@@ -252,3 +252,24 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     return (edges.groupBy("src")
             .agg(F.array_sort(F.collect_set("dst")).alias("followees"))
             .withColumn("out_degree", F.size("followees")))
+
+
+# ---------------------------------------------------------------- neighbour aggregation
+
+def neighbor_aggregate(vertices: DataFrame, edges: DataFrame, where, message, aggs) -> DataFrame:
+    """Send a message along every edge whose (source, destination) attributes satisfy
+    ``where`` and aggregate the messages at the destination.
+
+    ``vertices`` has an ``id`` column plus attributes; ``where`` and ``message`` are built
+    from columns ``src.<attr>`` and ``dst.<attr>``; ``aggs`` maps output names to aggregate
+    functions applied to the ``msg`` column. Messages combine map-side before the shuffle,
+    so a destination with millions of in-edges is not gathered in one task. Returns
+    (id, *aggs) for destinations that received at least one message.
+    """
+    src = vertices.select(F.struct(*[F.col(c) for c in vertices.columns]).alias("src"))
+    dst = vertices.select(F.struct(*[F.col(c) for c in vertices.columns]).alias("dst"))
+    triplets = (edges.select(F.col("src").alias("_s"), F.col("dst").alias("_d"))
+                .join(src, F.col("_s") == F.col("src.id"))
+                .join(dst, F.col("_d") == F.col("dst.id")))
+    sent = triplets.where(where).select(F.col("dst.id").alias("id"), message.alias("msg"))
+    return sent.groupBy("id").agg(*[fn(F.col("msg")).alias(name) for name, fn in aggs.items()])

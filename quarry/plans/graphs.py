@@ -125,12 +125,9 @@ def older_follower_mean_age(spark: SparkSession, root: str) -> DataFrame:
     """For each member, the count and mean age of followers older than the member."""
     ages = member_ages(spark, root).select("id", "age")
     edges = G.simple_directed(follow_edges(spark, root))
-    pairs = (edges.join(ages.select(F.col("id").alias("src"), F.col("age").alias("src_age")), "src")
-             .join(ages.select(F.col("id").alias("dst"), F.col("age").alias("dst_age")), "dst")
-             .where(F.col("src_age") > F.col("dst_age")))
-    return (pairs.groupBy(F.col("dst").alias("member_id"))
-            .agg(F.count(F.lit(1)).alias("older_followers"),
-                 F.avg("src_age").alias("mean_age")))
+    out = G.neighbor_aggregate(ages, edges, F.col("src.age") > F.col("dst.age"), F.col("src.age"),
+                               {"older_followers": F.count, "mean_age": F.avg})
+    return out.select(F.col("id").alias("member_id"), "older_followers", "mean_age")
 
 
 # ---------------------------------------------------------------- degree histogram

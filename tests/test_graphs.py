@@ -127,3 +127,13 @@ def test_power_iteration_clusters(spark, small):
     verts = duck(small, "SELECT src_id AS id FROM follows WHERE src_id <> dst_id UNION "
                         "SELECT dst_id FROM follows WHERE src_id <> dst_id")
     assert set(ids) == set(int(x) for x in verts.id)
+
+
+def test_neighbor_aggregate(spark):
+    v = spark.createDataFrame([(1, 30), (2, 40), (3, 50), (4, 20)], "id long, age long")
+    e = spark.createDataFrame([(2, 1), (3, 1), (4, 1), (3, 2)], "src long, dst long")
+    from pyspark.sql import functions as F
+    out = G.neighbor_aggregate(v, e, F.col("src.age") > F.col("dst.age"), F.col("src.age"),
+                               {"n": F.count, "mean": F.avg})
+    got = {r["id"]: (r["n"], r["mean"]) for r in out.collect()}
+    assert got == {1: (2, 45.0), 2: (1, 50.0)}
