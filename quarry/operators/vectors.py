@@ -112,3 +112,22 @@ def polynomial_expansion(cols: list[Column], max_degree: int) -> Column:
                 acc = acc * c
         terms.append(acc)
     return F.array(*terms)
+
+
+def nearest_to(df: DataFrame, col: str, point, k: int, metric: str = "euclidean") -> DataFrame:
+    """The ``k`` rows closest to ``point`` (exact), with a ``distance`` column.
+
+    One pass: each task keeps its own k best rows and only those are merged, so the cost
+    grows with the data while the result stays k rows. ``metric`` is 'euclidean' for
+    numeric arrays or 'jaccard' for arrays treated as sets."""
+    if metric == "euclidean":
+        p = F.lit([float(x) for x in point])
+        dist = F.sqrt(F.aggregate(F.zip_with(F.col(col), p, lambda a, b: (a - b) * (a - b)),
+                                  F.lit(0.0), lambda acc, x: acc + x))
+    elif metric == "jaccard":
+        p = F.array_distinct(F.lit(list(point)))
+        s = F.array_distinct(F.col(col))
+        dist = 1.0 - F.size(F.array_intersect(s, p)) / F.size(F.array_union(s, p))
+    else:
+        raise ValueError("metric must be 'euclidean' or 'jaccard'")
+    return df.withColumn("distance", dist).orderBy("distance").limit(k)

@@ -447,6 +447,10 @@ def sample_feature_selection(spark: SparkSession, root: str, top: int = 2, max_d
     rows = sorted([(i, int(distinct[f"d{i}"]), float(res.statistics[p])) for p, i in enumerate(cats)],
                   key=lambda r: (-r[2], r[0]))
     chosen = {r[0] for r in rows[:top]}
+    from pyspark.ml.feature import VectorIndexer
+
+    indexer = VectorIndexer(inputCol="vec", outputCol="ix", maxCategories=max_distinct).fit(with_vector(data))
+    log.info("categorical slots by vector indexing: %s", sorted(indexer.categoryMaps))
     framed = data.select("class_label", *[V.slot("features", i).alias(SLOTS[i]) for i in cats])
     formula = RFormula(formula=f"class_label ~ {' + '.join(SLOTS[i] for i in cats)}").fit(framed)
     log.info("formula features: %s", formula.transform(framed).select("features").first()[0].size)

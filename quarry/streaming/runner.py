@@ -80,3 +80,11 @@ def stream_job(spark: SparkSession, stream: DataFrame,
     empty = spark.createDataFrame([], stream.schema)
     parts = read_partials(spark, output, partial(empty, -1))
     return merge(parts)
+
+
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New text files in ``folder`` as a stream of lines (column ``value``)."""
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder)

@@ -46,3 +46,26 @@ def test_jaccard_pairs_with_copies(spark):
     assert got[(1, 2)] == 0.0 and got[(1, 3)] == 0.0 and got[(2, 3)] == 0.0
     assert got[(1, 4)] == pytest.approx(0.25) and got[(3, 4)] == pytest.approx(0.25)
     assert all(5 not in k for k in got)
+
+
+def test_nearest_to(spark):
+    from quarry.operators.vectors import nearest_to
+    rows = [(i, [float(i), 0.0]) for i in range(50)]
+    df = spark.createDataFrame(rows, "id long, x array<double>")
+    got = nearest_to(df, "x", [10.2, 0.0], 3).collect()
+    assert [r["id"] for r in got] == [10, 11, 9]
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "c", "d"]), (3, ["x"])], "id long, s array<string>")
+    near = nearest_to(sets, "s", ["a", "b", "c"], 2, metric="jaccard").collect()
+    assert [r["id"] for r in near] == [1, 2] and near[0]["distance"] == pytest.approx(1 / 3)
+
+
+def test_text_stream(spark, tmp_path):
+    from quarry.streaming.runner import text_stream
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("one\ntwo\n")
+    seen = []
+    q = (text_stream(spark, str(tmp_path / "in")).writeStream
+         .foreachBatch(lambda b, i: seen.extend(r[0] for r in b.collect()))
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sorted(seen) == ["one", "two"]
