@@ -228,3 +228,19 @@ def test_stream_kmeans_single_batch_is_one_weighted_step(spark, tmp_path):
     got = {r["cluster"]: (r["centre"], r["weight"]) for r in SM.latest_model(spark, state).collect()}
     assert got[0][0] == pytest.approx([0.0, 1.0]) and got[0][1] == pytest.approx(1.0)
     assert got[1][0] == pytest.approx([10.0, 10.0]) and got[1][1] == pytest.approx(1.0)
+
+
+def test_weighted_split_and_exact_size_sample(spark):
+    from pyspark.sql import functions as F
+    df = spark.range(3000).withColumnRenamed("id", "sample_id")
+    parts = df.select("sample_id", S.weighted_split_index("sample_id", (1, 2, 1), 7).alias("split"))
+    counts = {r[0]: r[1] for r in parts.groupBy("split").count().collect()}
+    assert sum(counts.values()) == 3000 and set(counts) == {0, 1, 2}
+    for k, share in ((0, 0.25), (1, 0.5), (2, 0.25)):
+        sd = (3000 * share * (1 - share)) ** 0.5
+        assert abs(counts[k] - 3000 * share) <= 4 * sd
+    a = S.exact_size_sample(df, "sample_id", 123, 7)
+    b = S.exact_size_sample(df, "sample_id", 123, 7)
+    assert a.count() == 123
+    assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
+    assert a.select(F.countDistinct("sample_id")).first()[0] == 123
