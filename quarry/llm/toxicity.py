@@ -23,9 +23,10 @@ from quarry.session import read_table
 
 TRAINING_ROWS = 3_000
 FOLDS = 4
-LEAST_ROWS = 3  # of the sample that a word must occur in
+STEMS = (4, 5, 6)
+LEAST_ROWS, MOST_SHARE = 8, 0.1  # of the sample that a word must and may occur in
 PENALTY = 1e-3
-THRESHOLD = 0.5
+THRESHOLD = 0.2
 _WORD = re.compile(r"\w+")
 
 #: Terms that assign a toxic document to a category when only "toxic" itself is labelled.
@@ -36,7 +37,9 @@ CATEGORY_TERMS = {
 
 
 def text_words(text: str | None) -> set[str]:
-    return set(_WORD.findall(text.lower())) if text else set()
+    """The different words of a text, and their beginnings, which inflected forms share."""
+    words = set(_WORD.findall(text.lower())) if text else set()
+    return words.union(*({w[:n] for w in words} for n in STEMS))
 
 
 @dataclass
@@ -70,7 +73,7 @@ def train_chain(sample: DataFrame, categories: list[str]) -> Chain:
     rows = sample.select("doc_id", "text", *[F.col(c).cast("int").alias(c) for c in categories]).orderBy("doc_id").mapInArrow(words, ", ".join(["words array<string>", *(f"`{c}` int" for c in categories)])).collect()
     hashed = [np.array([xxhash.xxh64_intdigest(w) for w in r["words"]], np.uint64) for r in rows]
     vocabulary, column, times = np.unique(np.concatenate([*hashed, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
-    often = times >= LEAST_ROWS
+    often = (times >= LEAST_ROWS) & (times <= max(LEAST_ROWS, MOST_SHARE * len(rows)))
     number = np.cumsum(often) - 1
     names = {int(h): w for r, hs in zip(rows, hashed) for h, w in zip(hs.tolist(), r["words"])}
     kept = [names[h] for h in vocabulary[often].tolist()]
