@@ -7,14 +7,15 @@ LONGEST = 40
 
 
 class Memo(dict):
-    """String -> result of ``find``. Keeps the first ENTRIES short strings and computes the rest
-    each time, so memory stays bounded whatever the corpus holds."""
+    """String -> result of ``find``. Keeps the first ``entries`` short strings and computes the
+    rest each time, so memory stays bounded whatever the corpus holds."""
 
-    def __init__(self, find):
+    def __init__(self, find, entries: int = ENTRIES):
         self.find = find
+        self.entries = entries
 
     def __missing__(self, piece):
         found = self.find(piece)
-        if len(self) < ENTRIES and len(piece) <= LONGEST:
+        if len(self) < self.entries and len(piece) <= LONGEST:
             self[piece] = found
         return found

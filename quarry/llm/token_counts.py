@@ -42,7 +42,7 @@ class PrefixCounter:
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, added))) if added else None
         self.fits: dict[tuple[str, str], bool] = {}
-        self.memo = PieceMemo(self._steps)
+        self.memo = PieceMemo(self._steps, entries=1_500_000)
         self.stems: dict[str, tuple[list[str], list[int]]] = {}
 
     def table(self, text: str | None) -> np.ndarray:
