@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-ENTRIES = 700_000
+ENTRIES = 300_000
 LONGEST = 40
 
 
