@@ -24,7 +24,8 @@ from quarry.session import read_table
 TRAINING_ROWS = 3_000
 FOLDS = 4
 STEMS = (4, 5, 6)
-LEAST_ROWS, MOST_SHARE = 8, 0.1  # of the sample that a word must and may occur in
+LEAST_ROWS = 8  # of the sample that a word must occur in
+COMMON = 0.1  # words in a larger share of the sample are scaled down, so that the fit converges soon
 PENALTY = 1e-3
 THRESHOLD = 0.2
 _WORD = re.compile(r"\w+")
@@ -73,13 +74,14 @@ def train_chain(sample: DataFrame, categories: list[str]) -> Chain:
     rows = sample.select("doc_id", "text", *[F.col(c).cast("int").alias(c) for c in categories]).orderBy("doc_id").mapInArrow(words, ", ".join(["words array<string>", *(f"`{c}` int" for c in categories)])).collect()
     hashed = [np.array([xxhash.xxh64_intdigest(w) for w in r["words"]], np.uint64) for r in rows]
     vocabulary, column, times = np.unique(np.concatenate([*hashed, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
-    often = (times >= LEAST_ROWS) & (times <= max(LEAST_ROWS, MOST_SHARE * len(rows)))
+    often = times >= LEAST_ROWS
+    scale = np.minimum(1, COMMON * len(rows) / times[often])
     number = np.cumsum(often) - 1
     names = {int(h): w for r, hs in zip(rows, hashed) for h, w in zip(hs.tolist(), r["words"])}
     kept = [names[h] for h in vocabulary[often].tolist()]
     row = np.repeat(np.arange(len(rows)), [len(h) for h in hashed])
     used = often[column] if len(column) else np.empty(0, bool)
-    base = Sparse(row[used], number[column[used]] if len(column) else column, np.ones(int(used.sum())), (len(rows), len(kept)))
+    base = Sparse(row[used], number[column[used]] if len(column) else column, scale[number[column[used]]] if len(column) else np.empty(0), (len(rows), len(kept)))
     fold = np.arange(len(rows)) % FOLDS
 
     earlier = np.empty((len(rows), 0))
@@ -97,7 +99,7 @@ def train_chain(sample: DataFrame, categories: list[str]) -> Chain:
             for k in range(FOLDS if name != categories[-1] else 0):
                 w, b = fit_logistic(x.take(fold != k), y[fold != k], l1=PENALTY)
                 unseen[fold == k] = sigmoid(x.take(fold == k).dot(w) + b)
-        links.append((name, {kept[i]: float(weights[i]) for i in np.flatnonzero(weights[: len(kept)])}, weights[len(kept) :].tolist(), float(level)))
+        links.append((name, {kept[i]: float(weights[i] * scale[i]) for i in np.flatnonzero(weights[: len(kept)])}, weights[len(kept) :].tolist(), float(level)))
         earlier = np.column_stack([earlier, unseen])
     return Chain(links)
 
