@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 SALT_BUCKETS = 32
 
 
@@ -28,15 +30,20 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
             .where(F.col(rank_name) <= k))
 
 
-def cumulative_sums(df: DataFrame, order: Column, values: list[str], ranges: int = 64) -> DataFrame:
+def cumulative_sums(df: DataFrame, order: Column, values: list[str], ranges: int | None = None) -> DataFrame:
     """Running totals of ``values`` along a global ``order`` (a total order), without
     moving the whole table into one task.
 
     Rows are range-partitioned along the order; each range is summed, the small table of
     range totals gives every range its starting offset, and rows add their range offset to
     their running total inside the range. Adds ``cum_<value>`` columns.
+
+    The ranged rows are stored once, and both the totals and the rows are read from that copy:
+    range boundaries are sampled, so partitioning twice could cut the order in different places.
+    Without ``ranges``, the session's shuffle partitions set their number.
     """
-    ranged = df.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id())
+    parted = df.repartitionByRange(ranges, order) if ranges else df.repartitionByRange(order)
+    ranged = cut_lineage(parted.withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_range", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0))

@@ -14,7 +14,8 @@ log = logging.getLogger(__name__)
 
 SEED = 42
 INT_MAX = 2**31 - 1
-IMPLICIT_ITERATIONS = 20
+IMPLICIT_ITERATIONS = 5
+IMPLICIT_ALPHA = 40.0  # weight of a seen pair against an unseen one
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -51,13 +52,19 @@ def pair_split(df: DataFrame, seed: int = SEED, test_share: float = 0.2):
     return df.where(frac >= test_share), df.where(frac < test_share)
 
 
-def _als(rank=10, reg=0.01, iters=5, implicit=False, cold="drop"):
+def _als(rank=10, reg=0.01, iters=5, implicit=False, cold="drop", alpha=1.0):
     from pyspark.ml.recommendation import ALS
 
-    return ALS(rank=rank, regParam=reg, maxIter=iters, implicitPrefs=implicit, userCol="user",
+    return ALS(rank=rank, regParam=reg, maxIter=iters, implicitPrefs=implicit, alpha=alpha, userCol="user",
                itemCol="movie_id", ratingCol="rating", coldStartStrategy=cold, seed=SEED)
 
 
+def _centred(ratings: DataFrame) -> tuple[DataFrame, float]:
+    """Ratings less their mean, and the mean: factors then describe taste, not the usual level."""
+    mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+    return ratings.withColumn("rating", F.col("rating") - mean), mean
+
+
 def movie_als_explicit(spark: SparkSession, root: str, factors: str | None = None) -> DataFrame:
     """Explicit ALS on the latest rating per pair, 80/20 pair split; predictions for test
     pairs whose member and movie were seen in training. Test RMSE and the number of
@@ -66,8 +73,9 @@ def movie_als_explicit(spark: SparkSession, root: str, factors: str | None = Non
 
     data, mapping = int_index(latest_ratings(read_table(spark, root, "ratings")), "member_id", "user")
     train, test = pair_split(data)
-    model = _als().fit(train)
-    pred = model.transform(test).cache()
+    centred, mean = _centred(train)
+    model = _als().fit(centred)
+    pred = model.transform(test).withColumn("prediction", F.col("prediction") + mean).cache()
     n_test, n_kept = test.count(), pred.count()
     rmse = RegressionEvaluator(metricName="rmse", labelCol="rating",
                                predictionCol="prediction").evaluate(pred) if n_kept else float("nan")
@@ -88,7 +96,7 @@ def movie_als_implicit(spark: SparkSession, root: str) -> DataFrame:
     data = data.withColumn("liked", F.col("rating") > 2.5).withColumn(
         "rating", F.col("rating") - 2.5)
     train, test = pair_split(data)
-    model = _als(reg=1.0, iters=IMPLICIT_ITERATIONS, implicit=True, cold="nan").fit(train)
+    model = _als(reg=1.0, iters=IMPLICIT_ITERATIONS, implicit=True, cold="nan", alpha=IMPLICIT_ALPHA).fit(train)
     pred = model.transform(test)
     p = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction").cast("double"))
     return pred.select("member_id", "movie_id", "liked",
@@ -98,10 +106,11 @@ def movie_als_implicit(spark: SparkSession, root: str) -> DataFrame:
 def movie_recommend_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The ``n`` best movies per member from explicit ALS trained on all latest ratings."""
     data, mapping = int_index(latest_ratings(read_table(spark, root, "ratings")), "member_id", "user")
-    model = _als().fit(data)
+    centred, mean = _centred(data)
+    model = _als().fit(centred)
     recs = model.recommendForAllUsers(n)
     flat = recs.select("user", F.posexplode("recommendations").alias("p", "r"))
     return (flat.join(mapping, "user")
             .select("member_id", F.col("r.movie_id").alias("movie_id"),
-                    F.col("r.rating").cast("float").alias("score"),
+                    (F.col("r.rating") + mean).cast("float").alias("score"),
                     (F.col("p") + 1).cast("int").alias("position")))

@@ -289,8 +289,9 @@ def page_view_ab_test(spark: SparkSession, root: str, peace: int = 0, window: in
     """Cumulative Welch t-test of latency between arms A and B after each daily batch.
 
     Micro-batches add per (day, arm) count, sum and sum of squares; the merge accumulates
-    them over days (the last ``window`` days when set), skips the first ``peace`` days, and
-    stops after the first day whose p-value is below ``alpha``.
+    them over days (the last ``window`` days when set), leaves out the first ``peace`` days altogether, and
+    stops after the first day whose p-value is below ``alpha``. While an arm has too few rows
+    for a mean or variance, the statistics that need it are null.
     """
     from pyspark.sql.functions import pandas_udf
 
@@ -309,21 +310,22 @@ def page_view_ab_test(spark: SparkSession, root: str, peace: int = 0, window: in
                    .agg(*[F.sum(F.when(F.col("arm") == a, F.col(c)).otherwise(0)).alias(f"{c}_{a}")
                           for a in ("A", "B") for c in ("n", "s", "ss")]))
         order = Window.orderBy("batch_day")  # one row per day: a small table
+        per_day = per_day.withColumn("_day", F.row_number().over(order)).where(F.col("_day") > peace)
         frame = order.rowsBetween(-(window - 1) if window else Window.unboundedPreceding, 0)
         cum = per_day.select("batch_day", *[F.sum(c).over(frame).alias(c) for c in per_day.columns
-                                            if c != "batch_day"],
-                             F.row_number().over(order).alias("_k"))
-        cum = cum.where(F.col("_k") > peace)
+                                            if c not in ("batch_day", "_day")],
+                             F.col("_day").alias("_k"))
         stats = cum.select(
             "batch_day", "_k", F.col("n_A").cast("long").alias("n_a"), F.col("n_B").cast("long").alias("n_b"),
-            (F.col("s_A") / F.col("n_A")).alias("mean_a"), (F.col("s_B") / F.col("n_B")).alias("mean_b"),
-            ((F.col("ss_A") - F.col("s_A") * F.col("s_A") / F.col("n_A")) / (F.col("n_A") - 1)).alias("var_a"),
-            ((F.col("ss_B") - F.col("s_B") * F.col("s_B") / F.col("n_B")) / (F.col("n_B") - 1)).alias("var_b"))
-        se_a = F.col("var_a") / F.col("n_a")
-        se_b = F.col("var_b") / F.col("n_b")
-        stats = stats.withColumn("t", (F.col("mean_a") - F.col("mean_b")) / F.sqrt(se_a + se_b))
-        stats = stats.withColumn("df", F.pow(se_a + se_b, 2) / (
-            F.pow(se_a, 2) / (F.col("n_a") - 1) + F.pow(se_b, 2) / (F.col("n_b") - 1)))
+            F.try_divide("s_A", "n_A").alias("mean_a"), F.try_divide("s_B", "n_B").alias("mean_b"),
+            F.try_divide(F.col("ss_A") - F.try_divide(F.col("s_A") * F.col("s_A"), F.col("n_A")), F.col("n_A") - 1).alias("var_a"),
+            F.try_divide(F.col("ss_B") - F.try_divide(F.col("s_B") * F.col("s_B"), F.col("n_B")), F.col("n_B") - 1).alias("var_b"))
+        se_a = F.try_divide("var_a", "n_a")
+        se_b = F.try_divide("var_b", "n_b")
+        stats = stats.withColumn("t", F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(se_a + se_b)))
+        stats = stats.withColumn("df", F.try_divide(
+            F.pow(se_a + se_b, 2),
+            F.try_divide(F.pow(se_a, 2), F.col("n_a") - 1) + F.try_divide(F.pow(se_b, 2), F.col("n_b") - 1)))
         stats = stats.withColumn("p_value", p_udf("t", "df"))
         stats = stats.cache()  # one row per day
         stop = stats.where(F.col("p_value") < alpha).agg(F.min("_k")).first()[0]
@@ -509,10 +511,11 @@ WITH {_TOKENS_SQL},
 blocked AS (SELECT DISTINCT word FROM word_lists WHERE list_name = 'block'),
 t AS (SELECT {_bucket_sql('posted_at', US['hour'])} AS batch_start, tokens.word,
              blocked.word IS NOT NULL AS is_blocked
-      FROM tokens LEFT JOIN blocked ON tokens.word = blocked.word)
+      FROM tokens LEFT JOIN blocked ON tokens.word = blocked.word),
+hours AS (SELECT DISTINCT {_bucket_sql('posted_at', US['hour'])} AS batch_start FROM reviews)
 SELECT batch_start, word, count(*) AS cnt FROM t WHERE NOT is_blocked GROUP BY 1, 2
 UNION ALL
-SELECT batch_start, NULL, count(*) FILTER (WHERE is_blocked) FROM t GROUP BY 1
+SELECT batch_start, NULL, count(*) FILTER (WHERE is_blocked) FROM hours LEFT JOIN t USING (batch_start) GROUP BY 1
 """
 
 
@@ -543,7 +546,10 @@ def review_stream_blocklist_counts(spark: SparkSession, root: str, output: str |
         dropped = (t.groupBy("batch_start")
                    .agg(F.count_if("_blocked").alias("cnt"))
                    .select("batch_start", F.lit(None).cast("string").alias("word"), "cnt"))
-        return kept.unionByName(dropped)
+        # Hours whose reviews hold no token are reported too.
+        hours = batch.select(hour_of("posted_at").alias("batch_start"), F.lit(None).cast("string").alias("word"),
+                             F.lit(0).cast("long").alias("cnt")).distinct()
+        return kept.unionByName(dropped).unionByName(hours)
 
     def merge(parts: DataFrame) -> DataFrame:
         return _sum_back(parts, ["batch_start", "word"], "cnt")

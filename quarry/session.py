@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,8 +53,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputes from the last checkpoint rather than from the first round.
     """
     checkpoint_root(df.sparkSession)
-    # Persist first so writing the checkpoint does not compute the lineage a second time.
-    held = df.persist()
-    out = held.checkpoint(eager=True)
-    held.unpersist()
-    return out
+    return df.checkpoint()
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder ``path``, or None if it doesn't exist yet. Any other fault is raised,
+    so that unreadable results are never taken for missing ones."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

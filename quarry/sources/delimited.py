@@ -13,7 +13,8 @@ NAMED_DELIMITERS = {
     "COMMA": ",", "TAB": "\t", "SPACE": " ", "PIPE": "|", "SEMICOLON": ";", "COLON": ":",
     "DOUBLE_COLON": "::", "CTRL_A": "\u0001", "CTRL_B": "\u0002", "CTRL_C": "\u0003",
     "HASH": "#", "AT": "@", "DOLLAR": "$", "PERCENT": "%", "AMPERSAND": "&", "TILDE": "~",
-    "CARET": "^", "SLASH": "/",
+    "CARET": "^", "SLASH": "/", "DOUBLE_PIPE": "||", "PERIOD": ".", "ASTERISK": "*", "HYPEN": "-",
+    "HYPHEN": "-", "CROSSHATCH": "#", "EXCLAMATION_MARK": "!", "QUOTATION_MARK": '"', "CIRCUMFLEX": "^",
 }
 
 

@@ -16,14 +16,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import read_if_written
 from quarry.streaming.runner import BATCH_COLUMN
 
 
 def _read_model(spark: SparkSession, state: str, batch_id: int):
     """Rows of the model written by the latest batch before ``batch_id`` (None if none)."""
-    try:
-        df = spark.read.parquet(state)
-    except Exception:  # no batch has written a model yet
+    df = read_if_written(spark, state)
+    if df is None:
         return None
     prev = df.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
     if prev is None:
@@ -150,13 +150,11 @@ def run_keyed_running_count(stream: DataFrame, key: str, order: list[str], keep:
     spark = stream.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        try:
-            prev_all = spark.read.parquet(state)
-            last = prev_all.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
-            prev = (prev_all.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN) if last is not None
-                    else spark.createDataFrame([], TOTALS_SCHEMA))
-        except Exception:  # first batch: no totals yet
-            prev = spark.createDataFrame([], TOTALS_SCHEMA)
+        prev = spark.createDataFrame([], TOTALS_SCHEMA)
+        if (written := read_if_written(spark, state)) is not None:
+            last = written.where(F.col(BATCH_COLUMN) < batch_id).agg(F.max(BATCH_COLUMN)).first()[0]
+            if last is not None:
+                prev = written.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN)
         cols = list(dict.fromkeys([key, *order, *keep]))
         rows = (batch.where(F.col(key).isNotNull()).select(*cols)
                 .withColumn("_u", F.monotonically_increasing_id()).withColumn("_one", F.lit(1)))

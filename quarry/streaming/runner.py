@@ -16,8 +16,9 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.session import scratch_path
+from quarry.session import read_if_written, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +59,8 @@ def run_partials(stream: DataFrame, partial: Callable[[DataFrame, int], DataFram
 def read_partials(spark: SparkSession, output: str, template: DataFrame) -> DataFrame:
     """All partial rows written so far (with ``_batch``), or an empty frame of the same
     schema when no batch has produced output."""
-    try:
-        return spark.read.parquet(output)
-    except Exception:  # nothing written yet: the folder does not exist
-        from pyspark.sql import functions as F
-        return template.limit(0).withColumn(BATCH_COLUMN, F.lit(0).cast("int"))
+    written = read_if_written(spark, output)
+    return written if written is not None else template.limit(0).withColumn(BATCH_COLUMN, F.lit(0).cast("int"))
 
 
 def stream_job(spark: SparkSession, stream: DataFrame,

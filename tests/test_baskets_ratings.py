@@ -83,20 +83,13 @@ def test_similar_baskets_recall(spark, small):
     assert len(got) >= 0.9 * len(exact)
 
 
-def test_als_explicit_and_implicit(spark, medium):
-    # With regularisation 0.01 the error bound of 1.3 holds once members have enough
-    # ratings (the 0.1 scale); the smaller folder only gets a sanity bound.
-    big = data_dir("sf0.1")
-    pred = R.movie_als_explicit(spark, big).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_als_errors_stay_in_bounds(spark, scale):
+    pred = R.movie_als_explicit(spark, data_dir(scale)).toPandas()
     assert math.sqrt(((pred.rating - pred.prediction) ** 2).mean()) <= 1.3
-    pred = R.movie_als_explicit(spark, medium).toPandas()
-    assert math.sqrt(((pred.rating - pred.prediction) ** 2).mean()) <= 2.0
-    imp = R.movie_als_implicit(spark, medium).toPandas()
-    assert imp.prediction.between(0, 1).all()
-    liked = imp.liked.astype(float)
-    # Held-out pairs are unseen interactions, so implicit scores stay small; the model must
-    # still beat the constant-zero prediction.
-    assert math.sqrt(((imp.prediction - liked) ** 2).mean()) < math.sqrt((liked ** 2).mean())
+    implicit = R.movie_als_implicit(spark, data_dir(scale)).toPandas()
+    assert implicit.prediction.between(0, 1).all()
+    assert math.sqrt(((implicit.prediction - implicit.liked.astype(float)) ** 2).mean()) < 0.6
 
 
 def test_recommend_top_n(spark, small):

@@ -69,3 +69,31 @@ def test_text_stream(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(seen) == ["one", "two"]
+
+
+def test_cumulative_sums_keep_other_columns(spark):
+    """A million rows from few partitions: boundaries must be the same for totals and rows."""
+    rows = spark.range(0, 1_000_000, 1, 2).select(
+        F.xxhash64("id").alias("t"), (F.col("id") % 3).alias("v"), F.col("id").cast("string").alias("extra"))
+    got = cumulative_sums(rows, F.col("t"), ["v"]).toPandas().sort_values("t")
+    assert (got.cum_v.to_numpy() == got.v.cumsum().to_numpy()).all() and got.extra.nunique() == 1_000_000
+
+
+def test_binary_auc_of_many_distinct_scores(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scored = spark.range(0, 300_000, 1, 2).select(
+        (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / F.lit(float(1 << 40))).alias("score"), F.col("id"))
+    scored = scored.withColumn("label", (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1000)) / 1000 < F.col("score")).cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
+    assert binary_metrics(scored).area_under_roc == pytest.approx(area, abs=1e-6)
+
+
+def test_unreadable_results_are_not_taken_for_missing(spark, tmp_path):
+    from quarry.session import read_if_written
+
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part-0.parquet").write_bytes(b"deliberately damaged for this test")
+    with pytest.raises(Exception, match="(?i)parquet|footer|file"):
+        read_if_written(spark, str(tmp_path / "damaged"))

@@ -87,3 +87,19 @@ def test_running_count_across_batches_with_hot_key(spark, tmp_path):
     assert list(m1.view_id.iloc[:300]) == list(range(300))
     assert sorted(got[got.member_id == 2].running) == [1, 2]
     assert list(got[got.member_id == 3].running) == [1]
+
+
+def test_ab_test_with_too_few_rows_and_peace(spark, tmp_path):
+    """Made-up days: arm B is empty, then has one row, then enough; days of peace leave no trace."""
+    from datetime import datetime
+
+    days = [[("A", 10), ("A", 12)], [("B", 11)], [("A", 11), ("B", 12), ("B", 14)], [("A", 13), ("B", 10), ("A", 9), ("B", 12)]]
+    rows = [(datetime(2026, 3, 1 + d, 12), arm, ms) for d, day in enumerate(days) for arm, ms in day]
+    spark.createDataFrame(rows, "logged_at timestamp, arm string, latency_ms int").write.parquet(str(tmp_path / "page_views.parquet"))
+    out = S.page_view_ab_test(spark, str(tmp_path)).orderBy("batch_day").collect()
+    assert [(r.n_a, r.n_b) for r in out] == [(2, 0), (2, 1), (3, 3), (5, 5)]
+    assert out[0].mean_b is None and out[1].mean_b == 11 and out[1].var_b is None and out[1].t is None and out[2].t is not None
+    rested = S.page_view_ab_test(spark, str(tmp_path), peace=2).orderBy("batch_day").collect()
+    assert [(r.n_a, r.n_b) for r in rested] == [(1, 2), (3, 4)]
+    last = S.page_view_ab_test(spark, str(tmp_path), window=1).orderBy("batch_day").collect()
+    assert [(r.n_a, r.n_b) for r in last] == [(2, 0), (0, 1), (1, 2), (2, 2)]
