@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.memo import Memo
-from quarry.llm.stored import stored
+from quarry.llm.stored import broadcast_if_few, stored
 from quarry.session import read_table
 
 WINDOW = 8
 COVERAGE = 0.5
 FILTER_BITS = 1 << 24
-BROADCAST_ROWS = 1_000_000
 UNITS = frozenset(
     "% mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg oz lb lbs pound pounds ton tons tonne tonnes "
     "ml l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months year years "
@@ -130,9 +129,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item. The texts to drop are broadcast if they are few,
     and joined by hash otherwise."""
     dropped = stored(leaks(documents, benchmark).select("text_hash").distinct())
-    if dropped.count() <= BROADCAST_ROWS:
-        dropped = F.broadcast(dropped)
-    return documents.join(dropped, F.xxhash64("text") == dropped["text_hash"], "left_anti")
+    return documents.join(broadcast_if_few(dropped), F.xxhash64("text") == dropped["text_hash"], "left_anti")
 
 
 def document_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.stored import stored
+from quarry.llm.stored import broadcast_if_few, stored
 from quarry.session import read_table
 
 LEADING = 3
@@ -35,20 +35,21 @@ def lines_of(text: Column | str) -> Column:
 def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """Hashes of masked lines (``line``) that are to be dropped. A line counts once for each
     document; documents are counted by row."""
-    each = documents.select(F.explode(F.array_distinct(F.transform(lines_of("text"), masked))).alias("masked")).where("masked <> ''")
-    lines = each.groupBy(F.xxhash64("masked").alias("line")).agg(F.count(F.lit(1)).alias("documents"), F.first("masked").alias("masked"))
     tokens = F.split("masked", " ")
-    parsed = stored(lines.select("line", "documents", tokens.alias("tokens"), F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)).alias("leaf")))
-
-    # Only leaves with several different lines have variable fields.
-    leaves = parsed.groupBy("leaf").agg(F.sum("documents").alias("total"), F.count(F.lit(1)).alias("different")).where((F.col("total") >= least) & (F.col("different") > 1))
-    members = parsed.where(F.size("tokens") > LEADING).join(leaves, "leaf")
+    each = (documents.select(F.explode(F.array_distinct(F.transform(lines_of("text"), masked))).alias("masked")).where("masked <> ''")
+            .select(F.xxhash64("masked").alias("line"), tokens.alias("tokens"), F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)).alias("leaf")))
+    counted = stored(each.groupBy("line", "leaf").agg(F.count(F.lit(1)).alias("documents")))
+
+    # Only leaves with several different lines have variable fields; only their texts are moved.
+    leaves = stored(counted.groupBy("leaf").agg(F.sum("documents").alias("total"), F.count(F.lit(1)).alias("different")).where((F.col("total") >= least) & (F.col("different") > 1)).select("leaf", "total"))
+    members = (each.where(F.size("tokens") > LEADING).join(broadcast_if_few(leaves), "leaf")
+               .groupBy("leaf", "total", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
     held = members.select("leaf", "total", "documents", F.posexplode("tokens").alias("position", "token")).groupBy("leaf", "total", "position", "token").agg(F.sum("documents").alias("n"))
     template = held.where(F.col("n") * 2 > F.col("total")).groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("template"))
     agreeing = F.aggregate(F.transform("tokens", lambda t, i: F.coalesce((F.element_at("template", i) == t).cast("int"), F.lit(0))), F.lit(0), lambda a, b: a + b)
     fitting = members.join(template, "leaf").where(agreeing >= AGREEMENT * F.size("tokens")).select("leaf", "line", "documents")
     frequent = fitting.groupBy("leaf").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).select("leaf")
-    return parsed.where(F.col("documents") >= least).select("line").union(fitting.join(frequent, "leaf").select("line")).distinct()
+    return counted.where(F.col("documents") >= least).select("line").union(fitting.join(frequent, "leaf").select("line")).distinct()
 
 
 def without_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
 
@@ -12,3 +13,9 @@ def stored(df: DataFrame) -> DataFrame:
     executors; Spark removes it with the session's other checkpoints."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def broadcast_if_few(kept: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has at most ``rows``; beyond that
+    Spark joins it by key."""
+    return F.broadcast(kept) if kept.count() <= rows else kept
