@@ -42,8 +42,8 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
 
     # Only leaves with several different lines have variable fields; only their texts are moved.
     leaves = stored(counted.groupBy("leaf").agg(F.sum("documents").alias("total"), F.count(F.lit(1)).alias("different")).where((F.col("total") >= least) & (F.col("different") > 1)).select("leaf", "total"))
-    members = (each.where(F.size("tokens") > LEADING).join(broadcast_if_few(leaves), "leaf")
-               .groupBy("leaf", "total", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
+    members = stored(each.where(F.size("tokens") > LEADING).join(broadcast_if_few(leaves), "leaf")
+                     .groupBy("leaf", "total", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
     held = members.select("leaf", "total", "documents", F.posexplode("tokens").alias("position", "token")).groupBy("leaf", "total", "position", "token").agg(F.sum("documents").alias("n"))
     template = held.where(F.col("n") * 2 > F.col("total")).groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("template"))
     agreeing = F.aggregate(F.transform("tokens", lambda t, i: F.coalesce((F.element_at("template", i) == t).cast("int"), F.lit(0))), F.lit(0), lambda a, b: a + b)
