@@ -27,7 +27,7 @@ STEMS = (4, 5, 6)
 LEAST_ROWS = 8  # of the sample that a word must occur in
 COMMON = 0.1  # words in a larger share of the sample are scaled down, so that the fit converges soon
 PENALTY = 1e-3
-THRESHOLD = 0.2
+THRESHOLD = 0.15  # the penalty keeps probabilities low; clean texts stay well below
 _WORD = re.compile(r"\w+")
 
 #: Terms that assign a toxic document to a category when only "toxic" itself is labelled.
