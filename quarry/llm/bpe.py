@@ -20,6 +20,7 @@ from quarry.llm.memo import Memo
 
 _AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S) ")
+_LONE_NEWLINE = re.compile(r"(?<=\S)\n(?=\S)")
 _WORD_AND_SIGNS = re.compile(r"( ?[^\W\d_]+)([^\w\s\x1c-\x1f']+)")
 
 
@@ -50,15 +51,21 @@ BYTE_CHARACTERS = byte_characters()
 
 def as_characters(text: str) -> str:
     """The text as byte-level vocabularies spell it."""
+    if text.isascii() and text.isprintable():  # only the space has another character
+        return text.replace(" ", BYTE_CHARACTERS[0x20])
     return text.encode().decode("latin-1").translate(BYTE_CHARACTERS)
 
 
 class PieceMemo(Memo):
-    """Signs after a word are a pretoken of their own, so word and signs are looked up apart."""
+    """Signs after a word are a pretoken of their own, and so is a newline between two other
+    characters. What lies around such cuts is looked up apart."""
 
     def __missing__(self, piece: str) -> bytes:
-        if not piece[1:].isalpha() and (parts := _WORD_AND_SIGNS.fullmatch(piece)):
-            return self[parts[1]] + self[parts[2]]
+        if not piece[1:].isalpha():
+            if parts := _WORD_AND_SIGNS.fullmatch(piece):
+                return self.keep(piece, self[parts[1]] + self[parts[2]])
+            if len(lines := _LONE_NEWLINE.split(piece)) > 1:
+                return self["\n"].join(map(self.__getitem__, lines))
         return super().__missing__(piece)
 
 
@@ -76,7 +83,7 @@ class IdEncoder:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _find(self, piece: str) -> bytes:
-        if piece[:1] == " " and piece[1:].isalpha():  # one pretoken
+        if piece.isalpha() or piece[:1] == " " and piece[1:].isalpha():  # one pretoken
             return array("I", [t.id for t in self.word(as_characters(piece))]).tobytes()
         return self._library(piece)
 

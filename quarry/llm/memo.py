@@ -15,7 +15,10 @@ class Memo(dict):
         self.entries = entries
 
     def __missing__(self, piece):
-        found = self.find(piece)
+        return self.keep(piece, self.find(piece))
+
+    def keep(self, piece, found):
+        """``found``, stored for the piece if there is room."""
         if len(self) < self.entries and len(piece) <= LONGEST:
             self[piece] = found
         return found

@@ -32,7 +32,7 @@ REFRESH = 16  # steps after which order-0 frequencies are counted anew
 
 U = np.uint64
 TOP, BOTTOM, LOW_MASK = U(1 << 48), U(1 << 32), U((1 << 32) - 1)
-S16, S48, TOTAL = U(16), U(48), U(TOTAL_BITS)
+S4, S16, S48, TOTAL = U(4), U(16), U(48), U(TOTAL_BITS)
 
 
 class Model:
@@ -56,13 +56,21 @@ class Model:
             self.counts += np.bincount(np.concatenate(self.seen), minlength=self.vocabulary)
             self.seen = []
         room = (1 << ORDER0_BITS) - self.vocabulary
-        self.frequency = 1 + self.counts * room // max(1, int(self.counts.sum()))
+        frequency = 1 + self.counts * room // max(1, int(self.counts.sum()))
         if not self.counts.any():
-            self.frequency += room // self.vocabulary
-        self.start = np.cumsum(self.frequency) - self.frequency
+            frequency += room // self.vocabulary
+        self.frequency = frequency.astype(np.int32)
+        self.start = np.cumsum(self.frequency, dtype=np.int32) - self.frequency
+        self.owners: np.ndarray | None = None
+
+    def order0_ids(self, places: np.ndarray) -> np.ndarray:
+        """The ids whose order-0 intervals hold the places."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(self.vocabulary, dtype=np.int32), self.frequency)
+        return self.owners[places]
 
     def _weigh(self) -> None:
-        share = self.right * (SHARES - 1) // self.right.sum(axis=1, keepdims=True)
+        share = (self.right * (SHARES - 1) // self.right.sum(axis=1, keepdims=True)).astype(np.int32)
         self.two, self.one = share[:, 0].copy(), share[:, 1].copy()
         self.one[16:] = 0  # both orders guess the same id
 
@@ -89,14 +97,14 @@ class Model:
             self._weigh()
 
 
-def _renew(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Runs whose highest 16 bits are settled; narrows those that are too narrow to go on."""
+def _settled(low: np.ndarray, span: np.ndarray) -> np.ndarray:
+    """Which runs' highest 16 bits are settled; narrows those that are too narrow to go on."""
     settled = (low ^ (low + span)) < TOP
     narrow = (span < BOTTOM) & ~settled
     if narrow.any():
         span[narrow] = (~low[narrow] + U(1)) & LOW_MASK
         settled |= narrow
-    return np.flatnonzero(settled)
+    return settled
 
 
 def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -108,7 +116,8 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     grid = np.ascontiguousarray(grid.reshape(runs, steps).T)
     model = Model(runs, vocabulary)
     low, span = np.zeros(runs, U), np.full(runs, ~U(0), U)
-    words, used = np.zeros((runs, 2 * steps + 8), np.uint16), np.zeros(runs, np.int64)
+    owners: list[np.ndarray] = []  # the runs that the words belong to
+    words: list[np.ndarray] = []
     for row in grid:
         model.guess()
         hit2 = model.guess2 == row
@@ -116,21 +125,24 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         hit1 = (model.guess1 == row) & (model.share1 > 0) & ~hit2
         both = model.share2 + model.share1
         rest = SHARES - both
-        start = np.where(hit2, 0, np.where(hit1, model.share2 << ORDER0_BITS, (both << ORDER0_BITS) + model.start[row] * rest))
+        start = np.where(hit1, model.share2 << ORDER0_BITS, (both << ORDER0_BITS) + model.start[row] * rest)
+        start[hit2] = 0
         size = np.where(hit2, model.share2 << ORDER0_BITS, np.where(hit1, model.share1 << ORDER0_BITS, model.frequency[row] * rest))
         span >>= TOTAL
         low += span * start.astype(U)
         span *= size.astype(U)
-        while len(at := _renew(low, span)):
-            words[at, used[at]] = low[at] >> S48
-            used[at] += 1
-            low[at] <<= S16
-            span[at] <<= S16
+        while len(at := np.flatnonzero(settled := _settled(low, span))):
+            owners.append(at.astype(np.uint16))
+            words.append((low[at] >> S48).astype("<u2"))
+            shift = settled.astype(U) << S4
+            low <<= shift
+            span <<= shift
         model.learn(row, hit2, hit1)
     for shift in (48, 32, 16, 0):
-        words[np.arange(runs), used] = (low >> U(shift)) & U(0xFFFF)
-        used += 1
-    body = used.astype("<u4").tobytes() + words[np.arange(words.shape[1]) < used[:, None]].astype("<u2").tobytes()
+        owners.append(np.arange(runs, dtype=np.uint16))
+        words.append((low >> U(shift)).astype("<u2"))
+    owner = np.concatenate(owners)
+    body = np.bincount(owner).astype("<u4").tobytes() + np.concatenate(words)[np.argsort(owner, kind="stable")].tobytes()
     return HEADER.pack(MAGIC, VERSION, len(ids), runs, zlib.crc32(ids.astype("<u4").tobytes()), zlib.crc32(body)) + body
 
 
@@ -142,7 +154,7 @@ def decode_block(block: bytes, vocabulary: int) -> np.ndarray:
         raise ValueError("damaged block of token ids")
     steps = -(-n // runs)
     used = np.frombuffer(body, "<u4", runs).astype(np.int64)
-    words = np.append(np.frombuffer(body, "<u2", offset=4 * runs), np.zeros(4, np.uint16)).astype(U)
+    words = np.append(np.frombuffer(body, "<u2", offset=4 * runs), np.zeros(4, np.uint16))
     at = np.cumsum(used) - used
     model = Model(runs, vocabulary)
     low, span, code = np.zeros(runs, U), np.full(runs, ~U(0), U), np.zeros(runs, U)
@@ -153,7 +165,7 @@ def decode_block(block: bytes, vocabulary: int) -> np.ndarray:
     for row in grid:
         model.guess()
         span >>= TOTAL
-        value = ((code - low) // span).astype(np.int64)
+        value = ((code - low) // span).astype(np.int32)
         bound2 = model.share2 << ORDER0_BITS
         both = model.share2 + model.share1
         bound1 = both << ORDER0_BITS
@@ -163,17 +175,18 @@ def decode_block(block: bytes, vocabulary: int) -> np.ndarray:
         row[:] = np.where(hit2, model.guess2, model.guess1)
         start, size = np.where(hit2, 0, bound2), np.where(hit2, bound2, bound1 - bound2)
         if len(new := np.flatnonzero(value >= bound1)):
-            found = np.searchsorted(model.start, (value[new] - bound1[new]) // rest[new], "right") - 1
-            row[new] = found
-            start[new] = bound1[new] + model.start[found] * rest[new]
-            size[new] = model.frequency[found] * rest[new]
+            bound, scale = bound1[new], rest[new]
+            row[new] = found = model.order0_ids((value[new] - bound) // scale)
+            start[new] = bound + model.start[found] * scale
+            size[new] = model.frequency[found] * scale
         low += span * start.astype(U)
         span *= size.astype(U)
-        while len(go := _renew(low, span)):
-            code[go] = (code[go] << S16) | words[at[go]]
-            at[go] += 1
-            low[go] <<= S16
-            span[go] <<= S16
+        while (settled := _settled(low, span)).any():
+            shift = settled.astype(U) << S4
+            code = (code << shift) | (words[at] * settled)
+            at += settled
+            low <<= shift
+            span <<= shift
         model.learn(row.copy(), hit2, hit1)
     ids = np.ascontiguousarray(grid.T).reshape(-1)[:n].astype("<u4")
     if zlib.crc32(ids.tobytes()) != ids_crc:

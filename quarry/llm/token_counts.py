@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from operator import sub
 
 import numpy as np
@@ -121,6 +122,12 @@ class PrefixCounter:
         return array("h", map(sub, counts, [0, *counts])).tobytes()
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(path: str) -> PrefixCounter:
+    """The counter of this Python worker, whose memos serve all tasks that run in it."""
+    return PrefixCounter(path)
+
+
 def tokens_of_prefix(steps: np.ndarray, characters: int) -> int:
     """Exact number of tokens of the first ``characters`` characters."""
     return int(steps[:characters].sum(dtype=np.int64))
@@ -137,7 +144,7 @@ def prefix_tables(texts: DataFrame, tokenizer: str, text: str = "text", into: st
 
     @F.arrow_udf("binary")
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(tokenizer)
+        counter = prefix_counter(tokenizer)
         for batch in batches:
             yield pa.array([counter.table(t).tobytes() for t in batch.to_pylist()], pa.binary())
 
@@ -150,7 +157,7 @@ def count_tokens(texts: DataFrame, tokenizer: str, budget: int, text: str = "tex
 
     @F.arrow_udf("struct<n_tokens:bigint,fit_chars:bigint>")
     def answer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(tokenizer)
+        counter = prefix_counter(tokenizer)
         for batch in batches:
             total, fit = [], []
             for t in batch.to_pylist():
