@@ -52,7 +52,7 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, iterations: in
 
     ``edges`` are distinct (src, dst) pairs. Every vertex starts at 1.0; dangling mass is
     lost. Runs ``iterations`` rounds, or, with ``tol``, until no rank moves by more than
-    ``tol`` (at most ``max_iterations``). Returns (id, rank).
+    ``tol``; raises an error if they still do after ``max_iterations``. Returns (id, rank).
     """
     if vertices is None:
         vertices = vertices_of(edges)
@@ -81,6 +81,10 @@ def pagerank(edges: DataFrame, vertices: DataFrame | None = None, iterations: in
                 break
         else:
             ranks = new
+    else:
+        if tol is not None:
+            raise RuntimeError(f"ranks still move by more than {tol} after {limit} rounds")
+    ranks = cut_lineage(ranks)  # the last round still reads the cached edges
     weighted.unpersist()
     return ranks
 
@@ -100,6 +104,7 @@ def link_rank(edges: DataFrame, iterations: int = 10) -> DataFrame:
                  .agg((F.lit(RESET) + F.lit(DAMPING) * F.sum(F.col("rank") * F.col("w")))
                       .alias("rank")))
         ranks = _maybe_cut(ranks, i)
+    ranks = cut_lineage(ranks)  # the last round still reads the cached edges
     weighted.unpersist()
     return ranks
 

@@ -10,6 +10,7 @@ depend on how the engine happened to cut micro-batches.
 from __future__ import annotations
 
 import logging
+import math
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from quarry.functions.profiles import profile_age
 from quarry.functions.text import whitespace_tokens
 from quarry.functions.weblog import bracket_time
 from quarry.operators.topk import top_k_per_group
-from quarry.session import read_table
+from quarry.session import read_table, scratch_path
 from quarry.streaming.runner import stream_job, table_stream
 
 log = logging.getLogger(__name__)
@@ -68,26 +69,46 @@ FROM page_views GROUP BY 1, 2, 3
 """
 
 
+def pane_width(size: str, slide: str) -> str:
+    """The longest interval that divides both: sliding windows are made of whole panes of it."""
+    def micros(interval: str) -> int:
+        amount, unit = interval.split()
+        return int(amount) * US[unit.rstrip("s")]
+
+    return f"{math.gcd(micros(size), micros(slide))} microseconds"
+
+
 def windowed_url_counts(size: str, slide: str | None = None):
+    """Micro-batches count views per pane and URL; only these counts are copied into the
+    windows that hold the pane, never the views."""
+    slide = slide or size
+    pane = F.window("event_time", pane_width(size, slide)).start
+
     def partial(batch: DataFrame, _id: int) -> DataFrame:
-        w = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-        return (batch.groupBy(w.alias("w"), "url").agg(F.count(F.lit(1)).alias("views"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "url", "views"))
+        return batch.groupBy(pane.alias("pane"), "url").agg(F.count(F.lit(1)).alias("views"))
 
     def merge(parts: DataFrame) -> DataFrame:
-        return _sum_back(parts, ["window_start", "window_end", "url"], "views")
+        panes = _sum_back(parts, ["pane", "url"], "views")
+        return (panes.groupBy(F.window("pane", size, slide).alias("w"), "url")
+                .agg(F.sum("views").alias("views"))
+                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                        "url", "views"))
 
     return partial, merge
 
 
 def page_view_url_counts(spark: SparkSession, root: str, interval: str = "1 hour",
-                         output: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Views per URL in tumbling event-time windows; late rows count in their own window."""
+                         output: str | None = None, checkpoint: str | None = None,
+                         table: str | None = None) -> DataFrame:
+    """Views per URL in tumbling event-time windows; late rows count in their own window. The
+    counts are written to ``table``, a new Parquet folder, and returned from there."""
     _utc(spark)
     partial, merge = windowed_url_counts(interval)
-    return stream_job(spark, table_stream(spark, root, "page_views"), partial, merge,
-                      "url_counts", output, checkpoint)
+    counts = stream_job(spark, table_stream(spark, root, "page_views"), partial, merge,
+                        "url_counts", output, checkpoint)
+    table = table or scratch_path(spark, "url_counts")
+    counts.write.parquet(table)
+    return spark.read.parquet(table)
 
 
 # ---------------------------------------------------------------- sliding URL counts
@@ -125,13 +146,14 @@ def page_view_error_rate(spark: SparkSession, root: str, size: str = "30 minutes
 
     def partial(batch: DataFrame, _id: int) -> DataFrame:
         return (batch.where(F.col("zip_code").isNotNull())
-                .groupBy(F.window("event_time", size, slide).start.alias("window_start"), "zip_code")
+                .groupBy(F.window("event_time", pane_width(size, slide)).start.alias("pane"), "zip_code")
                 .agg(F.count(F.lit(1)).alias("views"),
                      F.count_if(F.col("status") != 200).alias("errors")))
 
     def merge(parts: DataFrame) -> DataFrame:
-        g = parts.groupBy("window_start", "zip_code").agg(
-            F.sum("views").cast("long").alias("views"), F.sum("errors").cast("long").alias("errors"))
+        sums = [F.sum("views").alias("views"), F.sum("errors").alias("errors")]
+        panes = parts.groupBy("pane", "zip_code").agg(*sums)
+        g = panes.groupBy(F.window("pane", size, slide).start.alias("window_start"), "zip_code").agg(*sums)
         return g.select("window_start", "zip_code", "views", "errors",
                         (F.col("errors") / F.col("views")).alias("error_rate"),
                         (F.col("errors") * 20 >= F.col("views")).alias("alert"))
@@ -150,18 +172,18 @@ SELECT window_start, window_end, count(DISTINCT member_id) AS active_members FRO
 
 def page_view_active_users(spark: SparkSession, root: str, size: str = "15 minutes",
                            slide: str = "2 minutes") -> DataFrame:
-    """Exact distinct members per sliding window: partials are distinct (window, member)
-    pairs, which merge exactly across micro-batches."""
+    """Exact distinct members per sliding window: partials are distinct (pane, member) pairs,
+    which merge exactly across micro-batches."""
     _utc(spark)
 
     def partial(batch: DataFrame, _id: int) -> DataFrame:
-        w = F.window("event_time", size, slide)
-        return (batch.where(F.col("member_id").isNotNull())
-                .select(w.start.alias("window_start"), w.end.alias("window_end"), "member_id")
-                .distinct())
+        pane = F.window("event_time", pane_width(size, slide)).start
+        return batch.where(F.col("member_id").isNotNull()).select(pane.alias("pane"), "member_id").distinct()
 
     def merge(parts: DataFrame) -> DataFrame:
-        return (parts.select("window_start", "window_end", "member_id").distinct()
+        w = F.window("pane", size, slide)
+        return (parts.select("pane", "member_id").distinct()
+                .select(w.start.alias("window_start"), w.end.alias("window_end"), "member_id").distinct()
                 .groupBy("window_start", "window_end")
                 .agg(F.count(F.lit(1)).alias("active_members")))
 
@@ -378,7 +400,6 @@ def page_view_member_running_count(spark: SparkSession, root: str, output: str |
     Uses the range-partitioned running count, so a member holding a large share of the
     views is spread over many tasks (``running_count_stream`` keeps the count as
     per-key state instead, for streams without such hot keys)."""
-    from quarry.session import scratch_path
     from quarry.streaming import models as SM
 
     _utc(spark)
@@ -436,15 +457,9 @@ FROM t WHERE contains(line, 'POST') GROUP BY 1
 
 
 def access_line_grep(spark: SparkSession, root: str, needle: str = "POST") -> DataFrame:
-    """Merge one stream per host and count lines containing ``needle`` per hour of the
-    time inside the brackets (null when the line has none)."""
+    """Count lines of all hosts that contain ``needle`` per hour of the time inside the brackets
+    (null when the line has none). The log is one stream, so hosts may appear at any time."""
     _utc(spark)
-    hosts = [r[0] for r in read_table(spark, root, "access_lines").select("host").distinct().collect()]
-    base = table_stream(spark, root, "access_lines")
-    streams = [base.where(F.col("host") == h) for h in sorted(hosts)]
-    merged = streams[0] if streams else base
-    for s in streams[1:]:
-        merged = merged.unionByName(s)
 
     def partial(batch: DataFrame, _id: int) -> DataFrame:
         hits = batch.where(F.col("line").contains(needle))
@@ -454,7 +469,7 @@ def access_line_grep(spark: SparkSession, root: str, needle: str = "POST") -> Da
     def merge(parts: DataFrame) -> DataFrame:
         return _sum_back(parts, ["interval_start"], "matches")
 
-    return stream_job(spark, merged, partial, merge, "access_grep")
+    return stream_job(spark, table_stream(spark, root, "access_lines"), partial, merge, "access_grep")
 
 
 # ---------------------------------------------------------------- review word streams

@@ -34,8 +34,9 @@ def table_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A glob lets the stream address a table stored as a single file or as a folder.
-    return reader.parquet(path + "*")
+    # A glob lets the stream address a table stored as a single file or as a folder; this one
+    # matches the table alone, not names that only begin like it.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_partials(stream: DataFrame, partial: Callable[[DataFrame, int], DataFrame],
