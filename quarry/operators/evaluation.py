@@ -92,6 +92,62 @@ def multiclass_metrics(pred: DataFrame, label: str = "label", prediction: str =
     return {k: ev.setMetricName(m).evaluate(pred) for k, m in names.items()}
 
 
+def class_report(pred: DataFrame, labels: list, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """Confusion matrix and per-class figures. ``label`` and ``prediction`` are places in ``labels``.
+
+    One row for each label: its support, its rows by predicted label, precision, recall, false
+    positive rate and F1; a row with a null label has the totals and the averages weighted by
+    support. Figures without a denominator are 0."""
+    n = len(labels)
+    seen = {(int(r[0]), int(r[1])): r[2] for r in pred.groupBy(label, prediction).count().collect()}
+    matrix = [[seen.get((i, j), 0) for j in range(n)] for i in range(n)]
+    support, predicted = [sum(row) for row in matrix], [sum(column) for column in zip(*matrix)]
+    total = sum(support)
+    share = lambda part, whole: part / whole if whole else 0.0
+    figures = [(share(matrix[i][i], predicted[i]), share(matrix[i][i], support[i]),
+                share(predicted[i] - matrix[i][i], total - support[i]),
+                share(2 * matrix[i][i], predicted[i] + support[i])) for i in range(n)]
+    average = [share(sum(f[k] * s for f, s in zip(figures, support)), total) for k in range(4)]
+    rows = [(labels[i], support[i], matrix[i], *figures[i]) for i in range(n)] + [(None, total, list(predicted), *average)]
+    return pred.sparkSession.createDataFrame(rows, "label int, support bigint, confusion array<bigint>, precision double, "
+                                                   "recall double, false_positive_rate double, f1 double")
+
+
+def category_report(pairs: DataFrame, truth: str, predicted: str) -> DataFrame:
+    """Quality of predicted sets against true ones, both non-empty arrays without repeats.
+
+    Rows (metric, category, value): precision, recall and f1 of each category in any truth; with a
+    null category, averages over rows, figures from summed counts (``micro_``), the share of exact
+    predictions and the Hamming loss. Figures without a denominator are 0."""
+    ratio = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    def long(wide: DataFrame, metrics: dict) -> DataFrame:
+        entries = [F.struct(F.lit(name).alias("metric"), F.col("category"), value.cast("double").alias("value"))
+                   for name, value in metrics.items()]
+        return wide.select(F.inline(F.array(*entries)))
+
+    both = F.array_intersect(truth, predicted)
+    categories = (pairs.select(F.explode(F.array_union(truth, predicted)).alias("category"), truth, predicted)
+                  .groupBy("category").agg(
+                      F.count_if(F.array_contains(truth, F.col("category"))).alias("t"),
+                      F.count_if(F.array_contains(predicted, F.col("category"))).alias("p"),
+                      F.count_if(F.array_contains(truth, F.col("category")) & F.array_contains(predicted, F.col("category"))).alias("hit"))
+                  .where("t > 0"))
+    each = long(categories, {"precision": ratio("hit", "p"), "recall": ratio("hit", "t"),
+                             "f1": ratio(2 * F.col("hit"), F.col("t") + F.col("p"))})
+    hit, t, p = F.size(both), F.size(truth), F.size(predicted)
+    sums = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("hit"), F.sum(t).alias("t"), F.sum(p).alias("p"),
+                     F.avg(hit / p).alias("precision"), F.avg(hit / t).alias("recall"), F.avg(2 * hit / (t + p)).alias("f1"),
+                     F.avg(hit / (t + p - hit)).alias("accuracy"), F.avg(((hit == t) & (hit == p)).cast("int")).alias("exact"),
+                     F.lit(None).cast("string").alias("category"))
+    averages = {name: F.coalesce(name, F.lit(0.0)) for name in ("precision", "recall", "f1", "accuracy")}
+    wrong = F.col("t") + F.col("p") - 2 * F.col("hit")
+    return each.unionByName(long(sums, averages | {
+        "subset_accuracy": F.coalesce("exact", F.lit(0.0)), "micro_precision": ratio("hit", "p"),
+        "micro_recall": ratio("hit", "t"), "micro_f1": ratio(2 * F.col("hit"), F.col("t") + F.col("p")),
+        "hamming_loss": ratio(wrong, F.col("n") * categories.count())}))
+
+
 def regression_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:
     """MSE, RMSE, MAE, R squared (1 - SSres/SStot) and explained variance
     (1 - Var(residual)/Var(label)), from one aggregation pass."""

@@ -111,8 +111,6 @@ TYPE_NAMES = {
     "BYTE": T.ByteType(), "CHAR": T.ByteType(),
     "INT": T.IntegerType(), "INTEGER": T.IntegerType(),
     "LONG": T.LongType(), "SHORT": T.ShortType(),
-    "CALENDAR": T.CalendarIntervalType(),
-    "": T.NullType(), "NULL": T.NullType(),
 }
 
 
@@ -125,8 +123,6 @@ def _convert(c: Column, dt: T.DataType) -> Column:
         return c
     if isinstance(dt, T.BinaryType):
         return c.cast("binary")
-    if isinstance(dt, T.NullType):
-        return F.lit(None).cast("string")
     return F.trim(c).try_cast(dt)
 
 
@@ -148,9 +144,7 @@ def typed_load(df: DataFrame, spec: list[tuple[str, str]]) -> TypedLoad:
     aggs = []
     for c, dt in types:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"n__{c}"))
-        failed = F.col(c).isNotNull() & converted[c].isNull() if not isinstance(
-            dt, T.NullType) else F.col(c).isNotNull()
-        aggs.append(F.count_if(failed).alias(f"f__{c}"))
+        aggs.append(F.count_if(F.col(c).isNotNull() & converted[c].isNull()).alias(f"f__{c}"))
     wide = df.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(dt.simpleString().lower()).alias("type_name"),
@@ -178,16 +172,17 @@ class RuleCheck:
 
 
 def parse_rule(rule_id: int, rule_json: str) -> Rule:
-    """Parse one rule definition: tables, selected expressions and one grouping condition."""
+    """Parse one rule definition: tables, selected expressions and one grouping condition. The
+    operators of several conditions are joined, and no such combination is supported."""
     spec = json.loads(rule_json)
-    cond = (spec.get("condition") or [{}])[0]
+    conditions = spec.get("condition") or [{}]
     return Rule(
         rule_id=int(rule_id),
         tables=[t.get("name", "") for t in spec.get("tables", [])],
         selected=[(s["column"], s.get("function", "$VALUE"), s.get("as", s["column"]))
                   for s in spec.get("selected", [])],
-        operator=str(cond.get("operator", "")).upper(),
-        columns=list(cond.get("columns", [])),
+        operator=" AND ".join(str(c.get("operator", "")).upper() for c in conditions),
+        columns=[name for c in conditions for name in c.get("columns", [])],
     )
 
 

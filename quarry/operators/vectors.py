@@ -66,6 +66,17 @@ def gram_matrix(df: DataFrame, col: str, width: int, centred: bool = False):
     return cov if centred else g
 
 
+def least_squares_slope(df: DataFrame, features: str, label: str, width: int):
+    """The mean gradient of the squared error as a function of the weights. One pass over the rows
+    sums their products; every later call works on that small matrix alone."""
+    import numpy as np
+
+    rows = df.select(F.concat(features, F.array(F.col(label).cast("double"), F.lit(1.0))).alias("_row"))
+    sums = gram_matrix(rows, "_row", width + 2)
+    products, targets, n = sums[:width, :width], sums[:width, width], sums[-1, -1]
+    return lambda weights: ((products @ np.asarray(weights) - targets) / n).tolist()
+
+
 def dct_matrix(n: int):
     """Rows of the orthonormal DCT-II: out_k = sum_j x_j * m[k][j]."""
     rows = []

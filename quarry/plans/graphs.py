@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.profiles import parse_profile
 from quarry.operators import graph as G
+from quarry.operators.topk import top_k_per_group
 from quarry.session import read_table
 
 
@@ -220,3 +221,30 @@ def member_power_iteration_clusters(spark: SparkSession, root: str, k: int = 2,
     pic = PowerIterationClustering(k=k, maxIter=iterations, initMode="degree",
                                    srcCol="src", dstCol="dst", weightCol="weight")
     return pic.assignClusters(aff).select(F.col("id").alias("member_id"), "cluster")
+
+
+# ---------------------------------------------------------------- whom to follow
+
+FOLLOWER_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT src_id AS s, dst_id AS d FROM follows WHERE src_id <> dst_id),
+c AS (SELECT a.s AS member_id, b.d AS suggested_id, count(*) AS shared
+      FROM e a JOIN e b ON a.d = b.s WHERE a.s <> b.d GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY shared DESC, suggested_id) AS position
+      FROM c WHERE NOT EXISTS (SELECT 1 FROM e WHERE s = member_id AND d = suggested_id))
+SELECT member_id, CAST(position AS INTEGER) AS position, suggested_id, shared FROM r WHERE position <= 10
+"""
+
+
+def follower_suggestions(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """Up to ``most`` new members for each member to follow: those whom most of the people they
+    follow also follow; ties go to the lower id."""
+    edges = follow_edges(spark, root).where("src <> dst").select("src", "dst").distinct()
+    followed = edges.select(F.col("src").alias("via"), F.col("dst").alias("suggested_id"))
+    shared = (edges.select(F.col("src").alias("member_id"), F.col("dst").alias("via")).join(followed, "via")
+              .where("member_id <> suggested_id").groupBy("member_id", "suggested_id")
+              .agg(F.count(F.lit(1)).alias("shared")))
+    new = shared.join(edges.select(F.col("src").alias("member_id"), F.col("dst").alias("suggested_id")),
+                      ["member_id", "suggested_id"], "left_anti")
+    best = top_k_per_group(new, ["member_id"], [F.col("shared").desc(), F.col("suggested_id")], most,
+                           rank_name="position")
+    return best.select("member_id", "position", "suggested_id", "shared")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from quarry.functions.dates import parse_mixed_date, shift_ymd_key, ymd_key
 from quarry.operators import quality
 from quarry.session import read_table, scratch_path
-from quarry.sources.delimited import delimited_records, split_fields
+from quarry.sources.delimited import NAMED_DELIMITERS, delimited_records, split_fields
 
 log = logging.getLogger(__name__)
 
@@ -203,10 +203,15 @@ def product_label_upper(spark: SparkSession, root: str, column: str = "product_n
 
 DEFAULT_TYPE_SPEC = (
     ("quantity_within_set", "INT"), ("product_life", "INT"), ("size_cd", "SHORT"),
-    ("sale_start_ymd", "STRING"),
+    *[(column, "STRING") for column in (
+        "product_classification", "product_nm", "brand_line", "use_yn", "size_class", "color_nm", "material_nm",
+        "gender", "type_class", "type_cd", "product_reference_num", "brand_cd", "registered_on", "sale_start_ymd")],
 )
 
-PRODUCT_TYPED_LOAD_SQL = """
+PRODUCT_TYPED_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{column}' AS column_name, 'string' AS type_name, count(*) - count({column}) AS nulls_in, 0 AS failed FROM product_feed"
+    for column, kind in DEFAULT_TYPE_SPEC if kind == "STRING") + """
+UNION ALL
 SELECT 'quantity_within_set' AS column_name, 'int' AS type_name,
        count(*) FILTER (WHERE quantity_within_set IS NULL) AS nulls_in,
        count(*) FILTER (WHERE quantity_within_set IS NOT NULL
@@ -223,9 +228,6 @@ SELECT 'size_cd', 'smallint',
        count(*) FILTER (WHERE size_cd IS NULL),
        count(*) FILTER (WHERE size_cd IS NOT NULL AND TRY_CAST(trim(size_cd) AS SMALLINT) IS NULL)
 FROM product_feed
-UNION ALL
-SELECT 'sale_start_ymd', 'string', count(*) FILTER (WHERE sale_start_ymd IS NULL), 0
-FROM product_feed
 """
 
 
@@ -268,20 +270,14 @@ def merge_product_master(master: DataFrame, feed: DataFrame) -> DataFrame:
 
 def product_master_merge(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Fold the feed into an (initially empty) product master and write it to a new location.
-
-    The merge is applied a second time to the written master to confirm it is idempotent.
-    """
+    Merging the same feed again changes nothing."""
     feed = read_table(spark, root, "product_feed")
     rejected = feed.where(F.col("product_reference_num").isNull()).count()
     log.info("product master: %s change rows rejected for a null key", rejected)
     empty = spark.createDataFrame([], feed.select(*MASTER_COLUMNS).schema)
     target = output or scratch_path(spark, "product_master")
     merge_product_master(empty, feed).write.mode("errorifexists").parquet(target)
-    master = spark.read.parquet(target)
-    again = merge_product_master(master, feed)
-    if again.exceptAll(master).limit(1).count() or master.exceptAll(again).limit(1).count():
-        raise RuntimeError("product master merge is not idempotent")
-    return master
+    return spark.read.parquet(target)
 
 
 # ---------------------------------------------------------------- date clean-up
@@ -360,3 +356,98 @@ def product_catalog_table_load(spark: SparkSession, root: str, table: str | None
     location = location or scratch_path(spark, "catalog")
     load_catalog_table(spark, read_table(spark, root, "product_lines"), table, location)
     return spark.table(table).groupBy("use_yn").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+# ---------------------------------------------------------------- delimited exchange
+
+EXCHANGE_DELIMITERS = ("SPACE", "TAB", "PIPE", "DOUBLE_PIPE", "COMMA", "PERIOD", "SEMICOLON", "COLON",
+                       "ASTERISK", "HYPEN", "TILDE", "CROSSHATCH", "EXCLAMATION_MARK", "DOLLAR", "AMPERSAND",
+                       "PERCENT", "QUOTATION_MARK", "CIRCUMFLEX")
+
+
+PRODUCT_DELIMITED_EXCHANGE_SQL = """
+WITH f AS (SELECT [coalesce(product_classification, ''), coalesce(product_nm, ''), coalesce(brand_line, ''),
+                   coalesce(use_yn, '')] AS v FROM product_feed),
+d AS (SELECT * FROM (VALUES """ + ", ".join(f"('{name}', '{NAMED_DELIMITERS[name]}')" for name in EXCHANGE_DELIMITERS) + """) d(name, delimiter)),
+t AS (SELECT name, delimiter, string_split(v[1] || delimiter || v[2] || delimiter || v[3] || delimiter || v[4], delimiter) = v
+             AND NOT regexp_matches(v[1] || v[2] || v[3] || v[4], '[\n\r]') AS ok FROM f, d)
+SELECT name, delimiter, count(*) FILTER (WHERE ok) AS loaded, count(*) FILTER (WHERE NOT ok) AS rejected
+FROM t GROUP BY ALL
+"""
+
+
+def product_delimited_exchange(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """How many feed rows survive being written as text under each named delimiter, without quotes
+    or escapes, and split again. ``output`` gets the rows by delimiter: those that came back whole
+    under ``loaded=true``, the others under ``loaded=false``."""
+    columns = PRODUCT_LINE_SCHEMA.names
+    values = F.array(*[F.coalesce(c, F.lit("")) for c in columns])
+    feed = read_table(spark, root, "product_feed").select("feed_row_id", *columns, values.alias("_values"))
+    one_line = ~F.exists("_values", lambda v: v.rlike("[\\n\\r]"))
+    trips = [F.struct(F.lit(name).alias("name"), (one_line & (split_fields(
+        F.array_join("_values", NAMED_DELIMITERS[name]), name) == F.col("_values"))).alias("loaded"))
+        for name in EXCHANGE_DELIMITERS]
+    output = output or scratch_path(spark, "delimited_exchange")
+    (feed.select("feed_row_id", *columns, F.inline(F.array(*trips)))
+     .write.partitionBy("loaded", "name").parquet(output))
+    written = spark.read.schema("feed_row_id long, name string, loaded boolean").parquet(output)
+    counts = written.groupBy("name").agg(F.count_if("loaded").alias("n"), F.count_if(~F.col("loaded")).alias("bad"))
+    names = spark.createDataFrame([(n, NAMED_DELIMITERS[n]) for n in EXCHANGE_DELIMITERS], "name string, delimiter string")
+    return names.join(counts, "name", "left").select(
+        "name", "delimiter", F.coalesce("n", F.lit(0)).cast("long").alias("loaded"),
+        F.coalesce("bad", F.lit(0)).cast("long").alias("rejected"))
+
+
+# ---------------------------------------------------------------- feed intake
+
+PRODUCT_FEED_INTAKE_SQL = r"""
+WITH f AS (SELECT DISTINCT ON (feed_row_id) *, trim(registered_on) AS r FROM product_feed),
+t AS (SELECT *,
+        CASE WHEN regexp_full_match(trim(quantity_within_set), '[+-]?\d+') THEN TRY_CAST(trim(quantity_within_set) AS INTEGER) END AS quantity,
+        CASE WHEN regexp_full_match(trim(product_life), '[+-]?\d+') THEN TRY_CAST(trim(product_life) AS INTEGER) END AS life,
+        CASE WHEN regexp_full_match(r, '\d{4}-\d{2}-\d{2}') THEN try_strptime(r, '%Y-%m-%d')
+             WHEN regexp_full_match(r, '\d{8}') THEN try_strptime(r, '%Y%m%d')
+             WHEN regexp_full_match(r, '\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(r, '%Y/%m/%d %H:%M:%S')
+             WHEN regexp_full_match(r, '\d{2}\.\d{2}\.\d{4}') THEN try_strptime(r, '%d.%m.%Y') END::DATE AS registered
+      FROM f),
+u AS (SELECT *, list_filter([
+        CASE WHEN life IS NULL AND product_life IS NOT NULL THEN 'product_life' END,
+        CASE WHEN trim(coalesce(product_reference_num, '')) = '' THEN 'product_reference_num' END,
+        CASE WHEN quantity IS NULL AND quantity_within_set IS NOT NULL THEN 'quantity_within_set' END,
+        CASE WHEN registered IS NULL AND registered_on IS NOT NULL THEN 'registered_on' END,
+        CASE WHEN coalesce(use_yn, '') NOT IN ('Y', 'N') THEN 'use_yn' END], lambda x: x IS NOT NULL) AS reasons FROM t)
+SELECT feed_row_id, len(reasons) = 0 AS accepted, reasons,
+       CASE WHEN coalesce(product_classification, '') = '' THEN ' ' ELSE product_classification END AS product_classification,
+       CASE WHEN coalesce(product_nm, '') = '' THEN ' ' ELSE product_nm END AS product_nm, quantity, life, registered
+FROM u
+"""
+
+
+def product_feed_intake(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Type and check every feed row once. ``output`` gets three tables: ``clean``, ``rejected``
+    (rows as delivered, with the names of the columns that fail) and ``reasons`` (rows of each)."""
+    feed = read_table(spark, root, "product_feed").dropDuplicates(["feed_row_id"])
+
+    def whole(column: str):
+        text = F.trim(column)
+        return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
+
+    typed = feed.withColumns({"quantity": whole("quantity_within_set"), "life": whole("product_life"),
+                              "registered": parse_mixed_date("registered_on")})
+    failed = {"product_life": F.col("product_life").isNotNull() & F.col("life").isNull(),
+              "product_reference_num": F.trim(F.coalesce("product_reference_num", F.lit(""))) == "",
+              "quantity_within_set": F.col("quantity_within_set").isNotNull() & F.col("quantity").isNull(),
+              "registered_on": F.col("registered_on").isNotNull() & F.col("registered").isNull(),
+              "use_yn": ~F.coalesce(F.col("use_yn").isin("Y", "N"), F.lit(False))}
+    reasons = F.array_compact(F.array(*[F.when(bad, F.lit(column)) for column, bad in failed.items()]))
+    output = output or scratch_path(spark, "feed_intake")
+    typed.withColumn("reasons", reasons).write.parquet(f"{output}/checked")
+    checked = spark.read.parquet(f"{output}/checked")
+    filled = {c: F.when(F.coalesce(c, F.lit("")) == "", " ").otherwise(F.col(c)) for c in ("product_classification", "product_nm")}
+    result = checked.withColumns(filled).select(
+        "feed_row_id", (F.size("reasons") == 0).alias("accepted"), "reasons", *filled, "quantity", "life", "registered")
+    result.where("accepted").drop("accepted", "reasons").write.parquet(f"{output}/clean")
+    checked.where(F.size("reasons") > 0).select(*feed.columns, "reasons").write.parquet(f"{output}/rejected")
+    (checked.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+     .write.parquet(f"{output}/reasons"))
+    return result

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_fraction, seeded_fraction_sql
 from quarry.operators import vectors as V
+from quarry.operators.evaluation import class_report
 from quarry.session import read_table, scratch_path
 
 log = logging.getLogger(__name__)
@@ -616,12 +617,11 @@ def sample_glm(spark: SparkSession, root: str) -> DataFrame:
                                        "t_value double, p_value double")
 
 
-def gradient_descent(data: DataFrame, grad: callable, iterations: int, step, width: int = WIDTH):
-    """Full-batch gradient descent from zero weights; each iteration is one aggregation of
-    the per-slot gradient sums (the weights travel as literals)."""
+def gradient_descent(gradient: callable, iterations: int, step, width: int = WIDTH):
+    """Full-batch gradient descent from zero weights."""
     w = [0.0] * width
     for t in range(1, iterations + 1):
-        g = grad(data, w)
+        g = gradient(w)
         lr = step(t)
         w = [wi - lr * gi for wi, gi in zip(w, g)]
     return w
@@ -640,20 +640,15 @@ def logistic_gradient(data: DataFrame, w) -> list[float]:
     return [r[f"g{i}"] for i in range(WIDTH)]
 
 
-def least_squares_gradient(data: DataFrame, w) -> list[float]:
-    resid = _dot(w) - F.col("target")
-    r = data.agg(*[F.avg(V.slot("features", i) * resid).alias(f"g{i}") for i in range(WIDTH)]).first()
-    return [r[f"g{i}"] for i in range(WIDTH)]
-
-
 def sample_gradient_descent_fits(spark: SparkSession, root: str) -> DataFrame:
     """Logistic (5 steps of 1.0 on summed gradients, y in {-1, +1}) and least-squares
-    (100 steps of 1/sqrt(t) on mean gradients) fits without intercept."""
+    (100 steps of 1/sqrt(t) on mean gradients) fits without intercept. The least-squares steps need
+    one pass over the rows in all, the logistic ones one each."""
     data = usable(spark, root, need=("target",)).cache()
     logit = data.where(F.col("class_label").isNotNull()).withColumn(
         "y", F.when(F.col("class_label") >= 2, 1.0).otherwise(-1.0)).cache()
-    w_log = gradient_descent(logit, logistic_gradient, 5, lambda t: 1.0)
-    w_lin = gradient_descent(data, least_squares_gradient, 100, lambda t: 1.0 / math.sqrt(t))
+    w_log = gradient_descent(lambda w: logistic_gradient(logit, w), 5, lambda t: 1.0)
+    w_lin = gradient_descent(V.least_squares_slope(data, "features", "target", WIDTH), 100, lambda t: 1.0 / math.sqrt(t))
     rows = [("logistic", i, float(v)) for i, v in enumerate(w_log)] + \
            [("linear", i, float(v)) for i, v in enumerate(w_lin)]
     return spark.createDataFrame(rows, "model string, slot int, weight double")
@@ -838,3 +833,86 @@ def sample_stream_logistic_regression(spark: SparkSession, root: str, step: floa
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-SM._dot("features", w)))
     return test.select("sample_id", label.alias("label"), p.alias("probability"),
                        (p > 0.5).cast("double").alias("prediction"))
+
+
+# ---------------------------------------------------------------- low-rank residuals
+
+def sample_low_rank_residuals(spark: SparkSession, root: str, rank: int = 5,
+                              directions: str | None = None) -> DataFrame:
+    """Each sample in the ``rank`` strongest singular directions, and its distance from what they
+    can express: a large residual marks an unusual sample. The singular values and right singular
+    vectors are written to ``directions``."""
+    data = usable(spark, root)
+    squares, vectors = np.linalg.eigh(np.nan_to_num(V.gram_matrix(data, "features", WIDTH).astype(float)))
+    values, right = np.sqrt(np.clip(squares[::-1], 0, None)), vectors[:, ::-1].T
+    (spark.createDataFrame([(i, float(values[i]), right[i].tolist()) for i in range(rank)],
+                           "direction int, singular_value double, right_vector array<double>")
+     .write.parquet(directions or scratch_path(spark, "singular_directions")))
+    u = [F.try_divide(_dot(right[i]), F.lit(float(values[i]))) for i in range(rank)]
+    left_out = [F.pow(_dot(right[i]), 2) for i in range(rank, WIDTH)]
+    return data.select("sample_id", F.array(*u).alias("u"), F.sqrt(sum(left_out, F.lit(0.0))).alias("residual"))
+
+
+# ---------------------------------------------------------------- sampled column similarities
+
+def sample_sampled_column_similarities(spark: SparkSession, root: str, threshold: float = 0.1,
+                                       seed: int = SEED) -> DataFrame:
+    """Cosines of all column pairs estimated from sampled entries, beside the exact ones.
+
+    The longer a column, the fewer of its entries are drawn (Zadeh and Carlsson's DIMSUM): the
+    number of entries that count stays the same however many rows there are. Similarities above
+    ``threshold`` are estimated well; at 0 every entry is drawn."""
+    data = usable(spark, root)
+    exact = V.gram_matrix(data, "features", WIDTH).astype(float)
+    lengths = np.sqrt(np.nan_to_num(np.diag(exact)))
+    enough = math.sqrt(10 * math.log(WIDTH) / threshold) if threshold else math.inf
+    drawn = []
+    for i, length in enumerate(lengths.tolist()):
+        divisor = min(enough, length) or 1.0
+        keep = seeded_fraction(F.concat_ws("/", "sample_id", F.lit(i)), seed) * length < enough
+        drawn.append(F.when(keep, V.slot("features", i) / divisor).otherwise(0.0))
+    sampled = V.gram_matrix(data.select(F.array(*drawn).alias("drawn")), "drawn", WIDTH)
+    pairs = []
+    for i in range(WIDTH):
+        for j in range(i + 1, WIDTH):
+            if lengths[i] and lengths[j]:
+                cosine, estimate = float(exact[i, j] / lengths[i] / lengths[j]), float(sampled[i, j])
+                pairs.append((i, j, cosine, estimate, abs(cosine - estimate)))
+            else:
+                pairs.append((i, j, None, None, None))
+    errors = [p[4] for p in pairs if p[4] is not None]
+    mean = sum(errors) / len(errors) if errors else None
+    return spark.createDataFrame([(*p, mean) for p in pairs], "i int, j int, cosine double, estimate double, "
+                                                              "abs_error double, mean_abs_error double")
+
+
+# ---------------------------------------------------------------- report on a classifier
+
+def sample_class_report(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Confusion matrix and quality of each class on held-out rows, for a multinomial regression
+    trained on the other 60%; the row without a label has the averages weighted by support."""
+    from pyspark.ml.classification import LogisticRegression
+
+    rows = usable(spark, root, need=("class_label",)).select("sample_id", "features", "class_label")
+    labels = [r[0] for r in rows.select("class_label").distinct().orderBy("class_label").collect()]
+    place = F.array_position(F.lit(labels), F.col("class_label")) - 1
+    train, test = split(with_vector(rows).withColumn("label", place.cast("double")), 0.4, seed)
+    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=100, featuresCol="vec").fit(train)
+    return class_report(model.transform(test), labels)
+
+
+# ---------------------------------------------------------------- SQL as a stage of a model
+
+def sample_sql_stage(spark: SparkSession, root: str,
+                     statement: str = "SELECT *, v1 + v2 AS v3, v1 * v2 AS v4 FROM __THIS__",
+                     path: str | None = None) -> DataFrame:
+    """Prepare model input by a SQL statement over ``__THIS__``. It is saved as a stage of a
+    pipeline model under ``path``; the result comes from the model as loaded from there."""
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    rows = samples(spark, root).select("sample_id", F.col("target").cast("double").alias("v1"),
+                                       F.col("duration").cast("double").alias("v2"))
+    path = path or scratch_path(spark, "sql_stage")
+    Pipeline(stages=[SQLTransformer(statement=statement)]).fit(rows).save(path)
+    return PipelineModel.load(path).transform(rows)

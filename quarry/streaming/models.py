@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.vectors import least_squares_slope
 from quarry.session import read_if_written
 from quarry.streaming.runner import BATCH_COLUMN
 
@@ -82,10 +83,11 @@ def run_stream_kmeans(stream: DataFrame, initial: list[list[float]], state: str,
 WEIGHTS_SCHEMA = "slot int, weight double"
 
 
-def run_stream_sgd(stream: DataFrame, gradient: Callable[[DataFrame, list[float]], list[float]],
+def run_stream_sgd(stream: DataFrame, slope: Callable[[DataFrame], Callable[[list[float]], list[float]]],
                    width: int, state: str, checkpoint: str, step: float, iterations: int) -> None:
     """Per micro-batch, ``iterations`` full-batch gradient steps of size step / sqrt(t) from
-    the previous batch's weights (zeros before the first batch)."""
+    the previous batch's weights (zeros before the first batch). ``slope`` turns the rows of a
+    batch into a function that gives the gradient at some weights."""
     spark = stream.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -93,8 +95,9 @@ def run_stream_sgd(stream: DataFrame, gradient: Callable[[DataFrame, list[float]
         w = [0.0] * width if rows is None else [r["weight"] for r in sorted(rows, key=lambda r: r["slot"])]
         data = batch.persist()
         if data.limit(1).count():
+            gradient = slope(data)
             for t in range(1, iterations + 1):
-                g = gradient(data, w)
+                g = gradient(w)
                 w = [wi - step / math.sqrt(t) * gi for wi, gi in zip(w, g)]
         data.unpersist()
         _write_model(spark, state, batch_id, [(i, float(v)) for i, v in enumerate(w)], WEIGHTS_SCHEMA)
@@ -116,20 +119,18 @@ def _dot(features: str, w: list[float]) -> Column:
 
 
 def least_squares_gradient(features: str, label: str, width: int):
-    def grad(data: DataFrame, w: list[float]) -> list[float]:
-        resid = _dot(features, w) - F.col(label)
-        r = data.agg(*[F.avg(F.col(features)[i] * resid).alias(f"g{i}") for i in range(width)]).first()
-        return [r[f"g{i}"] for i in range(width)]
-    return grad
+    return lambda data: least_squares_slope(data, features, label, width)
 
 
 def logistic_gradient(features: str, label: str, width: int):
-    """Mean gradient of the logistic loss for 0/1 labels."""
-    def grad(data: DataFrame, w: list[float]) -> list[float]:
-        err = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(features, w))) - F.col(label)
-        r = data.agg(*[F.avg(F.col(features)[i] * err).alias(f"g{i}") for i in range(width)]).first()
-        return [r[f"g{i}"] for i in range(width)]
-    return grad
+    """Mean gradient of the logistic loss for 0/1 labels; one pass over the batch for each step."""
+    def slope(data: DataFrame):
+        def gradient(w: list[float]) -> list[float]:
+            err = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(features, w))) - F.col(label)
+            r = data.agg(*[F.avg(F.col(features)[i] * err).alias(f"g{i}") for i in range(width)]).first()
+            return [r[f"g{i}"] for i in range(width)]
+        return gradient
+    return slope
 
 
 TOTALS_SCHEMA = "key long, total long"

@@ -100,3 +100,26 @@ def test_recommend_top_n(spark, small):
         g = g.sort_values("position")
         assert list(g.position) == list(range(1, len(g) + 1))
         assert (g.score.diff().dropna() <= 1e-6).all()
+
+
+def test_repeat_purchase_metrics_match_brute_force(spark, odd):
+    from collections import Counter, defaultdict
+
+    from quarry.plans import baskets
+
+    by_member = defaultdict(list)
+    for r in spark.read.parquet(f"{odd}/baskets.parquet").collect():
+        named = {i.strip(" ").lower() for i in r["items"] or () if i and i.strip(" ")}
+        if r.member_id is not None and named:
+            by_member[r.member_id].append((r.checked_out_at, r.basket_id, named))
+    pairs = [(b[2], a[2]) for rows in map(sorted, by_member.values()) for a, b in zip(rows, rows[1:])]
+    true, said, hit = (Counter(c for t, p in pairs for c in pick(t, p)) for pick in (
+        lambda t, p: t, lambda t, p: p, lambda t, p: t & p))
+    want = {("recall", c): hit[c] / true[c] for c in true} | {("f1", c): 2 * hit[c] / (true[c] + said[c]) for c in true}
+    want["accuracy", None] = sum(len(t & p) / len(t | p) for t, p in pairs) / len(pairs)
+    want["subset_accuracy", None] = sum(t == p for t, p in pairs) / len(pairs)
+    want["hamming_loss", None] = sum(len(t ^ p) for t, p in pairs) / len(pairs) / len(true)
+    want["micro_f1", None] = 2 * hit.total() / (true.total() + said.total())
+    got = {(r.metric, r.category): r.value for r in baskets.basket_repeat_purchase_metrics(spark, odd).collect()}
+    assert len(got) == 3 * len(true) + 9
+    assert all(abs(got[k] - v) < 1e-9 for k, v in want.items())

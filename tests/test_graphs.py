@@ -8,6 +8,7 @@ from quarry.plans import graphs as Q
 from tests.conftest import assert_same_rows, duck
 
 SQL_CASES = [
+    (Q.follower_suggestions, Q.FOLLOWER_SUGGESTIONS_SQL),
     (Q.follower_pagerank, Q.FOLLOWER_PAGERANK_SQL),
     (Q.follower_link_rank, Q.FOLLOWER_LINK_RANK_SQL),
     (Q.follower_triangles, Q.FOLLOWER_TRIANGLES_SQL),

@@ -1,10 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import quality
 from quarry.plans import products as P
 from tests.conftest import assert_same_rows, duck
 
 SQL_CASES = [
+    (P.product_delimited_exchange, P.PRODUCT_DELIMITED_EXCHANGE_SQL),
+    (P.product_feed_intake, P.PRODUCT_FEED_INTAKE_SQL),
     (P.product_csv_group_duplicates, P.PRODUCT_CSV_GROUP_DUPLICATES_SQL),
     (P.product_grouped_key_match, P.PRODUCT_GROUPED_KEY_MATCH_SQL),
     (P.product_unique_violations, P.PRODUCT_UNIQUE_VIOLATIONS_SQL),
@@ -52,3 +55,15 @@ def test_flag_all_mode(spark):
     rows = flag_disallowed(df, "use_yn", "Y", "all").orderBy("value").collect()
     assert [r["disallowed"] for r in rows] == [True, True, False]
     assert flag_disallowed(df, "use_yn", "", "any").where("disallowed").count() == 0
+
+
+def test_master_merge_is_idempotent(spark, small):
+    master = P.product_master_merge(spark, small)
+    again = P.merge_product_master(master, spark.read.parquet(f"{small}/product_feed.parquet"))
+    assert again.exceptAll(master).count() == master.exceptAll(again).count() == 0
+
+
+def test_rules_with_several_conditions_are_rejected(spark):
+    rule = quality.parse_rule(1, '{"selected": [], "condition": [{"operator": "GROUP_BY", "columns": ["A"]},'
+                                 ' {"operator": "GROUP_BY", "columns": ["B"]}]}')
+    assert quality.check_rules(spark.range(2).selectExpr("id AS a", "id AS b"), [rule]).rejected == [1]

@@ -244,3 +244,38 @@ def test_weighted_split_and_exact_size_sample(spark):
     assert a.count() == 123
     assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
     assert a.select(F.countDistinct("sample_id")).first()[0] == 123
+
+
+def test_low_rank_residuals_match_numpy(spark, small, tmp_path):
+    usable = _usable(small)
+    X = np.array([f for _, f, _ in usable])
+    got = S.sample_low_rank_residuals(spark, small, directions=str(tmp_path / "d")).toPandas().set_index("sample_id")
+    kept = spark.read.parquet(str(tmp_path / "d")).toPandas().sort_values("direction")
+    values, right = kept.singular_value.to_numpy(), np.stack(kept.right_vector)
+    assert np.allclose(values, np.linalg.svd(X, compute_uv=False)[:5])
+    near = np.stack(got.loc[[r.sample_id for _, _, r in usable]].u) * values @ right
+    residual = got.loc[[r.sample_id for _, _, r in usable]].residual
+    assert np.allclose(np.linalg.norm(X - near, axis=1), residual, atol=1e-6)
+
+
+def test_sampled_column_similarities(spark, medium):
+    exact = S.sample_sampled_column_similarities(spark, medium, threshold=0).toPandas()
+    assert len(exact) == 120 and exact.mean_abs_error.max() < 1e-9
+    sampled = S.sample_sampled_column_similarities(spark, medium).toPandas()
+    assert 0 < sampled.mean_abs_error.iloc[0] <= 0.1
+
+
+def test_class_report(spark, medium):
+    report = S.sample_class_report(spark, medium).toPandas()
+    total, each = report[report.label.isna()].iloc[0], report[report.label.notna()].sort_values("label")
+    matrix = np.stack(each.confusion)
+    assert (matrix.sum(1) == each.support).all() and (matrix.sum(0) == total.confusion).all()
+    assert np.allclose(each.recall, np.diag(matrix) / matrix.sum(1))
+    assert np.allclose(each.precision, np.diag(matrix) / np.maximum(matrix.sum(0), 1))
+    assert total.recall > each.support.max() / total.support + 0.1
+
+
+def test_sql_stage(spark, odd):
+    rows = S.sample_sql_stage(spark, odd).toPandas()
+    assert len(rows) == S.samples(spark, odd).count()
+    assert np.allclose(rows.v3, rows.v1 + rows.v2, equal_nan=True) and np.allclose(rows.v4, rows.v1 * rows.v2, equal_nan=True)
