@@ -5,6 +5,9 @@ after numbers become typed placeholders. Windows of template tokens are hash-joi
 the benchmark. Windows that match in line with one another must also agree in their slots: what
 stands for one benchmark value has to be one value everywhere. So a question is found when it is
 copied and when only its numbers, names or units were changed.
+
+Short texts, and those made up mostly of slots, have too few windows that tell them apart. They
+also get one key made of all their words, which is joined with the documents' runs of that length.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from quarry.session import read_table
 
 WINDOW = 8
 COVERAGE = 0.5
+FEWEST_WINDOWS = 2  # the first window alone can be lost by what stands before it in a document
 FILTER_BITS = 1 << 24
 UNITS = frozenset(
     "% mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg oz lb lbs pound pounds ton tons tonne tonnes "
@@ -35,12 +39,13 @@ UNITS = frozenset(
 NUMBER, NAME, UNIT, ENDS = 1, 2, 4, 8  # in the low bits of a word's code
 _KINDS = np.uint64(15)
 _FACTORS = np.array([pow(0x9E3779B97F4A7C15, i + 1, 1 << 64) for i in range(WINDOW)], np.uint64)
-WINDOWS = "doc_id bigint, text_hash bigint, place int, window bigint, slots array<bigint>, windows int"
+_STEP = 0x9E3779B97F4A7C15
+WINDOWS = "doc_id bigint, text_hash bigint, place int, window bigint, slots array<bigint>, windows int, words int"
 
 
 def word_code(word: str) -> int:
     """60 bits for the word without case and outer punctuation, four for what it may be."""
-    bare = word.strip(string.punctuation.replace("%", ""))
+    bare = word.strip(string.punctuation.replace("%", "")) or word
     kind = NUMBER if any(map(str.isdigit, bare)) else UNIT if bare.lower() in UNITS else 0
     kind |= NAME * bare[:1].isupper() | ENDS * (word.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":"))
     return xxhash.xxh64_intdigest(bare.lower()) & ~15 | kind
@@ -66,54 +71,77 @@ def template_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes, filled[WINDOW:] - filled[:-WINDOW] <= WINDOW // 2, slot
 
 
-def windows_of(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of texts (doc_id, text) with their slots' values. ``wanted`` is a bitmap: windows
-    whose bit isn't set are left out in the task. Texts shorter than a window have none."""
+def run_keys(codes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length that fits, the hashes of all runs of so many words, slots or not."""
+    values = codes & ~_KINDS
+    powers, inverse = (np.cumprod(np.full(len(codes), base, np.uint64)) for base in (_STEP, pow(_STEP, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum((values ^ (values >> np.uint64(29))) * powers))
+    for length in lengths:
+        if length <= len(codes):
+            hashes = (sums[length:] - sums[:-length]) * inverse[: len(codes) - length + 1] + np.uint64(length)
+            yield length, hashes ^ (hashes >> np.uint64(32))
+
+
+def windows_of(texts: DataFrame, wanted: tuple[np.ndarray, list[int]] | None = None) -> DataFrame:
+    """Windows of texts (doc_id, text) with their slots' values, and keys of runs with their number
+    of ``words``. ``wanted`` is a bitmap and the lengths of runs: what has no bit set is left out in
+    the task. Without it, texts with too few windows have one key for all their words."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Memo(word_code)
+
+        def among(hashes: np.ndarray) -> np.ndarray:
+            at = hashes % np.uint64(FILTER_BITS)
+            return (wanted[0][at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
                 codes = np.fromiter(map(code.__getitem__, text.split()), np.uint64)
-                if len(codes) < WINDOW:
-                    continue
-                hashes, telling, slot = template_windows(codes)
-                found = telling
-                if wanted is not None:
-                    at = hashes % np.uint64(FILTER_BITS)
-                    found = telling & ((wanted[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0)
-                if found.any():
-                    key = np.uint64(xxhash.xxh64_intdigest(text, 42)).astype(np.int64).item()
-                    signed, total = (codes & ~_KINDS).astype(np.int64), int(telling.sum())
-                    for i in np.flatnonzero(found).tolist():
-                        rows.append((doc_id, key, i, hashes[i].astype(np.int64).item(), signed[i : i + WINDOW][slot[i : i + WINDOW]].tolist(), total))
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds)], ["doc_id", "text_hash", "place", "window", "slots", "windows"])
+                own, total = [], 0
+                if len(codes) >= WINDOW:
+                    hashes, telling, slot = template_windows(codes)
+                    found = telling if wanted is None else telling & among(hashes)
+                    total = int(telling.sum())
+                    if found.any():
+                        signed = (codes & ~_KINDS).astype(np.int64)
+                        own = [(i, hashes[i].astype(np.int64).item(), signed[i : i + WINDOW][slot[i : i + WINDOW]].tolist(), None) for i in np.flatnonzero(found).tolist()]
+                lengths = wanted[1] if wanted is not None else [len(codes)] if total < FEWEST_WINDOWS else []
+                if lengths and len(codes):
+                    for length, keys in run_keys(codes, lengths):
+                        held = np.unique(keys if wanted is None else keys[among(keys)])
+                        own += [(0, key, [], length) for key in held.astype(np.int64).tolist()]
+                if own:
+                    text_hash = np.uint64(xxhash.xxh64_intdigest(text, 42)).astype(np.int64).item()
+                    rows += [(doc_id, text_hash, *window, max(1, total), words) for *window, words in own]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)], ["doc_id", "text_hash", "place", "window", "slots", "windows", "words"])
 
     return texts.select("doc_id", "text").mapInArrow(find, WINDOWS)
 
 
-def window_bitmap(windows: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size (2 MB) with the bit of every window set; the hash join that follows
-    removes what shares a bit by chance."""
+def window_bitmap(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bitmap of fixed size (2 MB) with the bit of every window set, and the lengths of runs among
+    them; the hash join that follows removes what shares a bit by chance."""
     place = F.pmod(F.conv(F.hex("window"), 16, 10).cast("decimal(20,0)"), F.lit(FILTER_BITS)).cast("long") + 1
-    chunks = windows.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    chunks = (windows.select(place.alias("place"), "words").groupBy(F.bitmap_bucket_number("place").alias("chunk"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"), F.collect_set("words").alias("lengths")).collect())
     bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
-    for chunk, bits in chunks:
+    for chunk, bits, _ in chunks:
         bitmap[(chunk - 1) * len(bits) : chunk * len(bits)] = np.frombuffer(bits, np.uint8)
-    return bitmap
+    return bitmap, sorted({length for row in chunks for length in row.lengths})
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: doc_id, text_hash, item_id and ``coverage``, the share
     of the item's windows that the document holds in line and with consistent slots.
 
-    Items of fewer words than a window, and null texts on either side, match nothing. Repeated
-    documents count once for each id."""
-    items = windows_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "windows").dropna(subset=["item_id"]).dropDuplicates(["item_id", "item_place", "window"])
-    found = windows_of(documents, window_bitmap(items)).drop("windows").join(items, "window")
+    Items with too few windows are also found by all their words in a row, whatever their number:
+    an item of one word is held by every document with that word. Null and empty texts on either
+    side match nothing. Repeated documents count once for each id."""
+    items = windows_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "windows", "words").dropna(subset=["item_id"]).dropDuplicates(["item_id", "item_place", "window"])
+    found = windows_of(documents, window_bitmap(items)).drop("windows", "words").join(items, "window")
     # Both lists are bounded by the item's length.
     lined = found.groupBy("doc_id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.size(F.collect_set("item_place")).alias("held"),

@@ -123,6 +123,13 @@ def test_templates_find_changed_questions(spark, odd, empty):
     assert decontamination.without_leaks(odd, benchmark).count() == len(ODD) and decontamination.leaks(empty, benchmark).count() == 0
 
 
+def test_short_and_slotted_items_are_found(spark):
+    items = ["What is the capital of France?", "Which River Flows Through The Old Town Of Bern And Where Does It End", "WHO WROTE THE FIRST BOOK ABOUT THE MOONS OF SATURN", "Add 3 4 5 6 7 8 9 10 11 12", "Who was king of all the old Franks?", "2 + 2"]
+    documents = spark.createDataFrame([*((i, f"Some words, then {t} and more") for i, t in enumerate(items)), (6, "What is the capital of Spain? And what is 2 - 2")], "doc_id bigint, text string")
+    found = decontamination.leaks(documents, spark.createDataFrame(list(enumerate([*items, ""])), "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(i, i, 1.0) for i in range(len(items))}
+
+
 def test_recurring_lines_go(spark, odd, empty):
     rows = [(i, f"own line number {'abcdefghijkl'[i]} stays here\nPosted by user{i} at {i}:30 in {'xyz'[i % 3]}{i} forum today") for i in range(12)]
     cleaned = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), least=12).collect()
