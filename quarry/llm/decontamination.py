@@ -144,12 +144,14 @@ def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = windows_of(documents, window_bitmap(items)).drop("windows", "words").join(items, "window")
     # Both lists are bounded by the item's length.
     lined = found.groupBy("doc_id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.size(F.collect_set("item_place")).alias("held"),
+        F.collect_set("item_place").alias("held"),
         F.first("windows").alias("windows"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
     )
     consistent = F.size("pairs") == F.size(F.array_distinct("pairs.item_slots"))
-    return (lined.where(consistent).groupBy("doc_id", "text_hash", "item_id").agg(F.least(F.sum("held") / F.first("windows"), F.lit(1.0)).alias("coverage"))
+    # A document may repeat a part of the item; each of the item's windows counts once.
+    held = lined.where(consistent).select("doc_id", "text_hash", "item_id", "windows", F.explode("held").alias("item_place"))
+    return (held.groupBy("doc_id", "text_hash", "item_id").agg(F.least(F.size(F.collect_set("item_place")) / F.first("windows"), F.lit(1.0)).alias("coverage"))
             .where(F.col("coverage") >= COVERAGE))
 
 

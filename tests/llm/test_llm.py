@@ -130,6 +130,13 @@ def test_short_and_slotted_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(i, i, 1.0) for i in range(len(items))}
 
 
+def test_a_repeated_phrase_is_not_a_whole_item(spark):
+    words = "the long road to the old mill runs along a quiet river under tall green trees".split()
+    texts = [" and then again ".join([" ".join(words[:8])] * 6), " ".join(words[:8]) + " so " + " ".join(words[5:])]
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string"))
+    assert [(r.doc_id, r.coverage) for r in found.collect()] == [(1, 5 / 9)]
+
+
 def test_recurring_lines_go(spark, odd, empty):
     rows = [(i, f"own line number {'abcdefghijkl'[i]} stays here\nPosted by user{i} at {i}:30 in {'xyz'[i % 3]}{i} forum today") for i in range(12)]
     cleaned = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), least=12).collect()
