@@ -20,7 +20,7 @@ from quarry.session import read_table
 
 LEADING = 3
 LEAST_DOCUMENTS = 10
-AGREEMENT = 0.6  # share of positions in which a line has the template's token
+AGREEMENT = 0.6  # share of positions after the leading tokens in which a line has the template's token
 
 
 def masked(line: Column) -> Column:
@@ -46,8 +46,8 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
                      .groupBy("leaf", "total", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
     held = members.select("leaf", "total", "documents", F.posexplode("tokens").alias("position", "token")).groupBy("leaf", "total", "position", "token").agg(F.sum("documents").alias("n"))
     template = held.where(F.col("n") * 2 > F.col("total")).groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("template"))
-    agreeing = F.aggregate(F.transform("tokens", lambda t, i: F.coalesce((F.element_at("template", i) == t).cast("int"), F.lit(0))), F.lit(0), lambda a, b: a + b)
-    fitting = members.join(template, "leaf").where(agreeing >= AGREEMENT * F.size("tokens")).select("leaf", "line", "documents")
+    agreeing = F.size(F.filter("tokens", lambda t, i: (i >= LEADING) & (F.element_at("template", i) == t)))
+    fitting = members.join(template, "leaf").where(agreeing >= F.greatest(F.lit(1), AGREEMENT * (F.size("tokens") - LEADING))).select("leaf", "line", "documents")
     frequent = fitting.groupBy("leaf").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).select("leaf")
     return counted.where(F.col("documents") >= least).select("line").union(fitting.join(frequent, "leaf").select("line")).distinct()
 

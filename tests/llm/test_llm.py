@@ -144,6 +144,11 @@ def test_recurring_lines_go(spark, odd, empty):
     assert line_templates.without_recurring_lines(odd).count() == len(ODD) and line_templates.without_recurring_lines(empty).count() == 0
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    rows = [(i, f"He said that {a} {b}") for i, (a, b) in enumerate((a, b) for a in ("cats", "dogs", "birds", "bees") for b in ("sleep", "eat", "run", "hide", "sing"))]
+    assert line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
+
+
 def test_licences_by_bigrams(spark, odd, empty):
     rows = [(1, "code\n  released under the MIT license\nmore"), (2, "Licensed under CC BY-NC 4.0."), (3, "nothing is licensed here"), (4, None)]
     found = {(r.doc_id, r.line, r.licence) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
