@@ -24,6 +24,7 @@ from quarry.session import read_table
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 BUCKETS = 1 << 18
+LONG_WORD = 40  # bytes; text without spaces counts as one word for each so many
 TRAINING_ROWS = 2_000
 LEAST_WORDS, MOST_REPEATED, LEAST_PROBABILITY = 50, 0.5, 0.3
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -48,12 +49,27 @@ def text_counts(text: str, words: list[bytes]) -> tuple[int, ...]:
     return len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words)
 
 
-def word_features(word: bytes) -> list[int]:
+_CRC = np.array([crc32(bytes([i ^ 255])) ^ 0xFF000000 for i in range(256)], np.uint32)  # the checksum's table by byte
+
+
+def word_features(word: bytes) -> list[int] | np.ndarray:
     """Buckets of a word and of its character 3-grams, ends included."""
-    edged = b"<" + word[:200] + b">"
+    edged = b"<" + word + b">"
+    if len(word) > LONG_WORD:  # the same buckets, all at once
+        data = np.frombuffer(edged, np.uint8)
+        sums = np.full(len(data) - 2, 0xFFFFFFFF, np.uint32)
+        for i in range(3):
+            sums = _CRC[(sums ^ data[i : i + len(sums)]) & 255] ^ (sums >> 8)
+        return np.append(crc32(word) % BUCKETS, ~sums % BUCKETS)
     return [crc32(word) % BUCKETS, *(crc32(edged[i : i + 3]) % BUCKETS for i in range(len(edged) - 2))]
 
 
+def words_to_average(words: list[bytes]) -> int:
+    """The number of words, or more if they are so long that the text can't have spaces between
+    all of them; at least 1."""
+    return max(1, len(words), sum(map(len, words)) // LONG_WORD)
+
+
 @dataclass
 class QualityModel:
     """Weights by bucket, and the calibration; without weights every text passes."""
@@ -68,7 +84,7 @@ class QualityModel:
             return lambda words: 1.0
         weights = self.weights
         share = Memo(lambda word: float(weights[word_features(word)].sum()))
-        return lambda words: float(sigmoid(self.slope * sum(map(share.__getitem__, words)) / max(1, len(words)) + self.level))
+        return lambda words: float(sigmoid(self.slope * sum(map(share.__getitem__, words)) / words_to_average(words) + self.level))
 
 
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
@@ -81,7 +97,7 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
                 words = (text or "").encode().split()
                 found, times = np.unique(np.array([b for w in words for b in word_features(w)], np.int32), return_counts=True)
                 buckets.append(found.tobytes())
-                shares.append((times / max(1, len(words))).astype(np.float32).tobytes())
+                shares.append((times / words_to_average(words)).astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("y"), pa.array(buckets, pa.binary()), pa.array(shares, pa.binary())], ["y", "buckets", "shares"])
 
     sample = labelled_sample(documents, labels, "quality", rows).orderBy("doc_id").mapInArrow(features, "y int, buckets binary, shares binary").collect()

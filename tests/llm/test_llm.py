@@ -207,6 +207,16 @@ def test_quality_counts_and_model(spark, odd, empty):
     assert odd.where(quality_rules.quality("text", nothing)["kept"]).count() == 0  # all are too short
 
 
+def test_text_without_spaces_is_read_to_its_end():
+    word = ("日本語の文" * 100 + "終わり").encode()
+    edged = b"<" + word + b">"
+    assert list(quality_rules.word_features(word)) == [zlib.crc32(x) % quality_rules.BUCKETS for x in (word, *(edged[i : i + 3] for i in range(len(word))))]
+    weights = np.zeros(quality_rules.BUCKETS, np.float32)
+    weights[zlib.crc32("終".encode()) % quality_rules.BUCKETS] = 40
+    score = quality_rules.QualityModel(weights).scorer()
+    assert score([word]) > score([word[:-9]]) == 0.5
+
+
 def test_toxicity_chain_on_unseen_rows(spark, odd):
     rows = labelled(spark, lambda words: " ".join([*words, "idiot", "worthless"]), 2)
     sample = toxicity.categorised_sample(rows.where("doc_id < 200"), rows.selectExpr("doc_id", "bad AS toxic"))
