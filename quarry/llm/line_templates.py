@@ -1,10 +1,10 @@
 """Line deduplication with a tree of templates, as log parsers build it.
 
 The tree has a fixed depth: lines are parted by their number of tokens, then by their leading
-tokens, with runs of digits as wildcards. In each leaf, every position is either fixed, if one
-token holds it in most lines, or a variable field. That gives the leaf's template; lines that
-agree with it in enough positions belong to it. Templates, and single lines, that recur in many
-documents are dropped from all of them.
+tokens, with runs of digits as wildcards. A leaf holds any number of templates: lines belong
+together if they share their most frequent tokens in enough positions, and the other positions are
+variable fields. Templates, and single lines, that recur in many documents are dropped from all of
+them.
 
 All steps count with partial aggregation, so a line or leaf that fills a third of the corpus is
 never gathered in one task.
@@ -20,7 +20,7 @@ from quarry.session import read_table
 
 LEADING = 3
 LEAST_DOCUMENTS = 10
-AGREEMENT = 0.6  # share of positions after the leading tokens in which a line has the template's token
+AGREEMENT = 0.6  # share of positions after the leading tokens that a template fixes
 
 
 def masked(line: Column) -> Column:
@@ -41,15 +41,24 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
     counted = stored(each.groupBy("line", "leaf").agg(F.count(F.lit(1)).alias("documents")))
 
     # Only leaves with several different lines have variable fields; only their texts are moved.
-    leaves = stored(counted.groupBy("leaf").agg(F.sum("documents").alias("total"), F.count(F.lit(1)).alias("different")).where((F.col("total") >= least) & (F.col("different") > 1)).select("leaf", "total"))
+    leaves = stored(counted.groupBy("leaf").agg(F.sum("documents").alias("total"), F.count(F.lit(1)).alias("different")).where((F.col("total") >= least) & (F.col("different") > 1)).select("leaf"))
     members = stored(each.where(F.size("tokens") > LEADING).join(broadcast_if_few(leaves), "leaf")
-                     .groupBy("leaf", "total", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
-    held = members.select("leaf", "total", "documents", F.posexplode("tokens").alias("position", "token")).groupBy("leaf", "total", "position", "token").agg(F.sum("documents").alias("n"))
-    template = held.where(F.col("n") * 2 > F.col("total")).groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("template"))
-    agreeing = F.size(F.filter("tokens", lambda t, i: (i >= LEADING) & (F.element_at("template", i) == t)))
-    fitting = members.join(template, "leaf").where(agreeing >= F.greatest(F.lit(1), AGREEMENT * (F.size("tokens") - LEADING))).select("leaf", "line", "documents")
-    frequent = fitting.groupBy("leaf").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).select("leaf")
-    return counted.where(F.col("documents") >= least).select("line").union(fitting.join(frequent, "leaf").select("line")).distinct()
+                     .groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
+    # A template's fixed tokens stand in at least as many documents as the template.
+    size = F.size("tokens") - LEADING
+    placed = members.select("line", "documents", size.alias("size"), "leaf", F.posexplode(F.slice("tokens", LEADING + 1, size)).alias("position", "token")).withColumn("field", F.xxhash64("leaf", "position", "token"))
+    fields = stored(placed.groupBy("field").agg(F.sum("documents").alias("n")).where(F.col("n") >= least))
+    # So many of a line's most frequent tokens, in one order for all lines, make up its template.
+    # One token more is taken and each left out in turn, as a variable field may hold a frequent one.
+    fixed = F.greatest(F.lit(1), F.ceil(AGREEMENT * F.col("size"))).cast("int")
+    frequent = (placed.select("line", "documents", "size", "position", "field").join(broadcast_if_few(fields), "field")
+                .groupBy("line", "documents", "size").agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "position", "field"))).alias("fields"))
+                .where(F.size("fields") >= fixed).select("line", "documents", fixed.alias("fixed"), F.slice("fields.field", 1, fixed + 1).alias("fields")))
+    without_one = F.transform("fields", lambda _, left: F.xxhash64(F.filter("fields", lambda _, i: i != left)))
+    templates = F.when(F.size("fields") > F.col("fixed"), without_one).otherwise(F.array(F.xxhash64("fields")))
+    fitting = stored(frequent.select("line", "documents", F.explode(templates).alias("template")))
+    recurring = fitting.groupBy("template").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).select("template")
+    return counted.where(F.col("documents") >= least).select("line").union(fitting.join(recurring, "template").select("line")).distinct()
 
 
 def without_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:

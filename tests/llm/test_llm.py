@@ -149,6 +149,15 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).count() == 0
 
 
+def test_templates_among_ordinary_lines_go(spark):
+    rng = random.Random(4)
+    name = lambda: "".join(rng.choices("abcdefghij", k=7))
+    kinds = {"a": lambda: f"See the full list of {name()} in our {name()} shop", "b": lambda: f"See the full story by {name()} at {rng.choice(['noon', 'night'])} today again", "own": lambda: "See the full " + " ".join(name() for _ in range(7))}
+    rows = [(i, kinds[kind]()) for i, kind in enumerate(["a"] * 15 + ["b"] * 15 + ["own"] * 100)]
+    cleaned = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in cleaned if r.dropped_lines} == set(range(30))
+
+
 def test_licences_by_bigrams(spark, odd, empty):
     rows = [(1, "code\n  released under the MIT license\nmore"), (2, "Licensed under CC BY-NC 4.0."), (3, "nothing is licensed here"), (4, None)]
     found = {(r.doc_id, r.line, r.licence) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
