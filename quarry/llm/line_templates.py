@@ -4,7 +4,8 @@ The tree has a fixed depth: lines are parted by their number of tokens, then by
 tokens, with runs of digits as wildcards. A leaf holds any number of templates: lines belong
 together if they share their most frequent tokens in enough positions, and the other positions are
 variable fields. Templates, and single lines, that recur in many documents are dropped from all of
-them.
+them. Long lines are passages of text, not page furniture: they are dropped as soon as they recur,
+but stay in the document with the smallest id.
 
 All steps count with partial aggregation, so a line or leaf that fills a third of the corpus is
 never gathered in one task.
@@ -12,6 +13,8 @@ never gathered in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +23,24 @@ from quarry.session import read_table
 
 LEADING = 3
 LEAST_DOCUMENTS = 10
+LONG = 50  # tokens; lines with more are long
 AGREEMENT = 0.6  # share of positions after the leading tokens that a template fixes
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def without_digits(text: Column) -> Column:
+    return F.regexp_replace(text, r"\d+", "<*>")
+
+
 def masked(line: Column) -> Column:
-    """The line with runs of digits as wildcards and single spaces between tokens."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, r"\d+", "<*>"), r"\s+", " "))
+    """The line with single spaces between tokens and, unless it is long, runs of digits as
+    wildcards: rows of figures are the same only if the figures are."""
+    spaces = lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit("")))
+    return bound(F.trim(F.regexp_replace(line, r"\s+", " ")), lambda x: F.when((F.length(x) > 2 * LONG) & (spaces(x) >= LONG), x).otherwise(without_digits(x)))
 
 
 def lines_of(text: Column | str) -> Column:
@@ -33,32 +48,38 @@ def lines_of(text: Column | str) -> Column:
 
 
 def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Hashes of masked lines (``line``) that are to be dropped. A line counts once for each
-    document; documents are counted by row."""
+    """Hashes of masked lines (``line``) that are to be dropped, whether they are ``long``, and the
+    ``first`` doc_id, where long lines stay. A line counts once for each document; documents are
+    counted by row."""
     tokens = F.split("masked", " ")
-    each = (documents.select(F.explode(F.array_distinct(F.transform(lines_of("text"), masked))).alias("masked")).where("masked <> ''")
-            .select(F.xxhash64("masked").alias("line"), tokens.alias("tokens"), F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING)).alias("leaf")))
-    counted = stored(each.groupBy("line", "leaf").agg(F.count(F.lit(1)).alias("documents")))
+    long = F.size("tokens") > LONG
+    wild = lambda some: F.when(long, F.transform(some, without_digits)).otherwise(some)
+    each = (documents.select("doc_id", F.explode(F.array_distinct(F.transform(lines_of("text"), masked))).alias("masked")).where("masked <> ''")
+            .select("doc_id", F.xxhash64("masked").alias("line"), tokens.alias("tokens"))
+            .select("doc_id", "line", "tokens", long.alias("long"), F.xxhash64(F.size("tokens"), wild(F.slice("tokens", 1, LEADING))).alias("leaf")))
+    counted = stored(each.groupBy("line", "leaf", "long").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first")))
 
     # Only leaves with several different lines have variable fields; only their texts are moved.
     leaves = stored(counted.groupBy("leaf").agg(F.sum("documents").alias("total"), F.count(F.lit(1)).alias("different")).where((F.col("total") >= least) & (F.col("different") > 1)).select("leaf"))
     members = stored(each.where(F.size("tokens") > LEADING).join(broadcast_if_few(leaves), "leaf")
-                     .groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")))
+                     .groupBy("leaf", "line", "long").agg(F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first")))
     # A template's fixed tokens stand in at least as many documents as the template.
     size = F.size("tokens") - LEADING
-    placed = members.select("line", "documents", size.alias("size"), "leaf", F.posexplode(F.slice("tokens", LEADING + 1, size)).alias("position", "token")).withColumn("field", F.xxhash64("leaf", "position", "token"))
+    placed = members.select("line", "long", "first", "documents", size.alias("size"), "leaf", F.posexplode(wild(F.slice("tokens", LEADING + 1, size))).alias("position", "token")).withColumn("field", F.xxhash64("leaf", "position", "token"))
     fields = stored(placed.groupBy("field").agg(F.sum("documents").alias("n")).where(F.col("n") >= least))
     # So many of a line's most frequent tokens, in one order for all lines, make up its template.
     # One token more is taken and each left out in turn, as a variable field may hold a frequent one.
+    line = ["line", "long", "first", "documents"]
     fixed = F.greatest(F.lit(1), F.ceil(AGREEMENT * F.col("size"))).cast("int")
-    frequent = (placed.select("line", "documents", "size", "position", "field").join(broadcast_if_few(fields), "field")
-                .groupBy("line", "documents", "size").agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "position", "field"))).alias("fields"))
-                .where(F.size("fields") >= fixed).select("line", "documents", fixed.alias("fixed"), F.slice("fields.field", 1, fixed + 1).alias("fields")))
+    frequent = (placed.select(*line, "size", "position", "field").join(broadcast_if_few(fields), "field")
+                .groupBy(*line, "size").agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "position", "field"))).alias("fields"))
+                .where(F.size("fields") >= fixed).select(*line, fixed.alias("fixed"), F.slice("fields.field", 1, fixed + 1).alias("fields")))
     without_one = F.transform("fields", lambda _, left: F.xxhash64(F.filter("fields", lambda _, i: i != left)))
     templates = F.when(F.size("fields") > F.col("fixed"), without_one).otherwise(F.array(F.xxhash64("fields")))
-    fitting = stored(frequent.select("line", "documents", F.explode(templates).alias("template")))
-    recurring = fitting.groupBy("template").agg(F.sum("documents").alias("n")).where(F.col("n") >= least).select("template")
-    return counted.where(F.col("documents") >= least).select("line").union(fitting.join(recurring, "template").select("line")).distinct()
+    fitting = stored(frequent.select(*line, F.explode(templates).alias("template")))
+    recurring = fitting.groupBy("template").agg(F.sum("documents").alias("n"), F.min("first").alias("first")).where(F.col("n") >= least).select("template", "first")
+    alone = counted.where(F.col("documents") >= F.when(F.col("long"), 2).otherwise(least)).select("line", "long", "first")
+    return alone.union(fitting.drop("first").join(recurring, "template").select("line", "long", "first")).groupBy("line", "long").agg(F.min("first").alias("first"))
 
 
 def without_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -68,9 +89,10 @@ def without_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS)
     hashes = F.transform(lines_of("text"), lambda x: F.xxhash64(masked(x)))
     key = F.xxhash64("text")
     found = (documents.select(key.alias("_text"), F.explode(F.array_distinct(hashes)).alias("line")).join(dropped, "line")
-             .groupBy("_text").agg(F.collect_set("line").alias("_dropped")))  # bounded by the text's own lines
+             .groupBy("_text").agg(F.collect_set(F.struct("line", "long", "first")).alias("_dropped")))  # bounded by the text's own lines
     joined = documents.withColumn("_text", key).join(found, "_text", "left")
-    kept = F.filter(lines_of("text"), lambda x: ~F.array_contains("_dropped", F.xxhash64(masked(x))))
+    goes = lambda line: F.exists("_dropped", lambda d: (d["line"] == line) & ~(d["long"] & d["first"].eqNullSafe(F.col("doc_id"))))
+    kept = F.filter(lines_of("text"), lambda x: ~bound(F.xxhash64(masked(x)), goes))
     return (joined.withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
             .withColumns({"dropped_lines": F.coalesce(F.size(lines_of("text")) - F.size("_kept"), F.lit(0)), "text": F.coalesce(F.array_join("_kept", "\n"), "text")})
             .select(*documents.columns, "dropped_lines"))

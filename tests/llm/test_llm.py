@@ -158,6 +158,16 @@ def test_templates_among_ordinary_lines_go(spark):
     assert {r.doc_id for r in cleaned if r.dropped_lines} == set(range(30))
 
 
+def test_long_passages_stay_in_one_document(spark):
+    rng = random.Random(6)
+    passage = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60))
+    twice, often = passage(), passage()
+    figures = [" ".join(str(rng.randint(0, 99)) for _ in range(60)) for _ in range(2)]
+    rows = [(3, "one\n" + twice), (2, twice + "\ntwo"), *((i, often) for i in range(10, 25)), (30, figures[0]), (31, figures[1])]
+    cleaned = {r.doc_id: r.text for r in line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert cleaned == {3: "one", 2: twice + "\ntwo", 10: often, **{i: "" for i in range(11, 25)}, 30: figures[0], 31: figures[1]}
+
+
 def test_licences_by_bigrams(spark, odd, empty):
     rows = [(1, "code\n  released under the MIT license\nmore"), (2, "Licensed under CC BY-NC 4.0."), (3, "nothing is licensed here"), (4, None)]
     found = {(r.doc_id, r.line, r.licence) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
