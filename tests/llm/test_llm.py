@@ -175,6 +175,14 @@ def test_licences_by_bigrams(spark, odd, empty):
     assert licences.find_licences(odd).count() == 0 and licences.find_licences(empty).count() == 0
 
 
+def test_licences_inside_longer_texts(spark):
+    mit = licences.LICENCES["MIT"][1].split()
+    wrapped = "\n".join(" * " + " ".join(mit[i : i + 9]) for i in range(0, len(mit), 9))
+    rows = [(1, f"# a file\n\n{wrapped}\n" + "code = 1\n" * 500), (2, "All of the pictures on these pages were made by us and are released under the MIT License. so use them as you like")]
+    found = {(r.doc_id, r.line, r.licence) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {(1, 3, "MIT"), (2, 1, "MIT")}
+
+
 def brute_groups(texts):
     values = []
     for text in texts:
