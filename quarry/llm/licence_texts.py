@@ -1,12 +1,59 @@
-"""Licence templates: short notices as they stand in files, and the shorter licences in full."""
+"""Licence templates: the notices that stand in files, and the common licences in full. The longer
+texts are in the folder ``licence_files``."""
+
+from pathlib import Path
+
+PHRASES = ["Licensed under", "Released under", "Distributed under", "Available under", "Published under", "Terms of"]
+NAMES = {
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+    "MIT": ["the MIT License", "an MIT License", "the MIT licence"],
+    "ISC": ["the ISC License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License", "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License", "the New BSD License", "a BSD-style license", "the BSD License"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GNU GPL v2", "the GPLv2", "the GPL v2", "the GPL-2.0 License"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GNU GPL v3", "the GPLv3", "the GPL v3", "the GPL-3.0 License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1", "the LGPL v2.1", "the LGPLv2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0", "the LGPL v3", "the LGPLv3"],
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0", "the AGPL v3", "the AGPLv3"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL 2.0"],
+    "CC0-1.0": ["the CC0 1.0 Universal", "CC0 1.0"],
+    "CC-BY-4.0": ["a Creative Commons Attribution 4.0 International License", "the CC BY 4.0 License", "CC BY 4.0"],
+    "CC-BY-SA-4.0": ["a Creative Commons Attribution-ShareAlike 4.0 International License", "the CC BY-SA 4.0 License", "CC BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["a Creative Commons Attribution-NonCommercial 4.0 International License", "the CC BY-NC 4.0 License", "CC BY-NC 4.0"],
+}
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+)
+BSD_NAMES = "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. "
+    "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def gnu_notices(name: str, version: str, thing: str = "program") -> list[str]:
+    """The notice that the GNU licences ask for: its first sentence, and all of it."""
+    grant = (f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, "
+             f"either version {version} of the License, or (at your option) any later version.")
+    return [grant, f"{grant} This {thing} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. "
+            f"See the GNU {name} for more details. You should have received a copy of the GNU {name} along with this {thing}. If not, see <https://www.gnu.org/licenses/>."]
+
 
 LICENCES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
     ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", *gnu_notices("General Public License", "3")],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", *gnu_notices("General Public License", "2")],
+    "LGPL-2.1": gnu_notices("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": gnu_notices("Lesser General Public License", "3", "library"),
+    "AGPL-3.0": gnu_notices("Affero General Public License", "3"),
+    "BSD-2-Clause": [BSD_CONDITIONS + BSD_DISCLAIMER],
+    "BSD-3-Clause": [BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER],
     "MIT": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
@@ -19,3 +66,10 @@ LICENCES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
+
+for _name, _titles in NAMES.items():
+    _own = LICENCES.setdefault(_name, [])
+    _own += [f"{phrase} {title}" for title in _titles for phrase in PHRASES]
+    _own.append(f"SPDX-License-Identifier: {_name}")
+for _file in sorted((Path(__file__).parent / "licence_files").glob("*.txt")):
+    LICENCES[_file.stem].append(_file.read_text())

@@ -109,6 +109,12 @@ def find_licences(documents: DataFrame, licences: dict[str, list[str]] = LICENCE
               .groupBy("row", "doc_id", "line", "run", "licence", "template", "found_size", "size", "bigram").agg(F.least(F.count(F.lit(1)), F.first("expected")).alias("common"))
               .groupBy("row", "doc_id", "line", "run", "licence", "template", "found_size", "size").agg(F.sum("common").alias("common"))
               .withColumn("dice", 2 * F.col("common") / (F.col("found_size") + F.col("size"))).where(F.col("dice") >= threshold))
+    # Licences that differ by a few words are found in one stretch of text, perhaps from different
+    # lines on; the closest of them counts.
+    found = F.when(F.col("run").isNotNull(), F.struct("run.start", "run.size", "dice"))
+    same = lambda other: (F.abs(other["start"] - F.col("run.start")) <= F.col("size") / 4 + 1) & (other["size"] * within >= F.col("size")) & (other["size"] <= F.col("size") * within)
+    common = (common.withColumn("others", F.collect_set(found).over(Window.partitionBy("row")))
+              .where(F.col("run").isNull() | ~F.exists("others", lambda other: (other["dice"] > F.col("dice")) & same(other))))
     best = Window.partitionBy("row", "line").orderBy(F.desc("dice"), "licence", "template")
     return common.withColumn("rank", F.row_number().over(best)).where("rank = 1").select("doc_id", "line", "licence", "dice")
 

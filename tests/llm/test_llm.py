@@ -3,13 +3,14 @@
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from quarry.llm import (decontamination, licences, line_templates, quality_rules, range_coder, simhash, source_mix,
+from quarry.llm import (decontamination, licence_texts, licences, line_templates, quality_rules, range_coder, simhash, source_mix,
                         token_counts, token_files, toxicity, warc)
 from quarry.llm.bpe import IdEncoder, tokenizer_file
 
@@ -183,6 +184,21 @@ def test_licences_inside_longer_texts(spark):
     assert found == {(1, 3, "MIT"), (2, 1, "MIT")}
 
 
+def test_common_licences_are_known(spark):
+    files = Path(licences.__file__).parent / "licence_files"
+    texts = {
+        "MIT": "Licensed under the MIT License", "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n" + licence_texts.BSD_CONDITIONS.split("met: ")[1] + "\n" + licence_texts.BSD_NAMES + "\n" + licence_texts.BSD_DISCLAIMER,
+        "GPL-3.0": "tool.py\nThis program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.",
+        "LGPL-2.1": (files / "LGPL-2.1.txt").read_text(), "Apache-2.0": "Our licence:\n" + (files / "Apache-2.0.txt").read_text(),
+    }
+    documents = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    best = {}
+    for r in licences.find_licences(documents).collect():
+        best.setdefault(r.doc_id, set()).add(r.licence)
+    assert all(name in best[i] for i, name in enumerate(texts))
+    assert best[0] == {"MIT"} and best[2] == {"GPL-3.0"}
+
+
 def brute_groups(texts):
     values = []
     for text in texts:
