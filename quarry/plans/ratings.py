@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_fraction
+from quarry.operators.neighbours import similar_sets
 from quarry.session import read_table, scratch_path
 
 log = logging.getLogger(__name__)
@@ -114,3 +115,10 @@ def movie_recommend_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFr
             .select("member_id", F.col("r.movie_id").alias("movie_id"),
                     (F.col("r.rating") + mean).cast("float").alias("score"),
                     (F.col("p") + 1).cast("int").alias("position")))
+
+
+def movie_similar_movies(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """The k movies with the most similar audience for each movie, by Jaccard distance between the
+    sets of members who rated them, whatever the score."""
+    near = similar_sets(read_table(spark, root, "ratings").where("rating IS NOT NULL"), "movie_id", "member_id", k)
+    return near.select(F.col("id").alias("movie_id"), F.col("neighbour").alias("neighbour_id"), "shared", "distance", "position")

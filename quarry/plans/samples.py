@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import seeded_fraction, seeded_fraction_sql
 from quarry.operators import vectors as V
 from quarry.operators.evaluation import class_report
+from quarry.operators.neighbours import nearest_rows
 from quarry.session import read_table, scratch_path
 
 log = logging.getLogger(__name__)
@@ -168,6 +169,17 @@ def sample_nearest_neighbours(spark: SparkSession, root: str, threshold: float =
     return pairs.select(F.col("a").alias("sample_a"), F.col("b").alias("sample_b"), "distance")
 
 
+def finite_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Usable rows whose slots are all finite."""
+    return usable(spark, root).where(~F.exists("features", lambda x: F.abs(x) == float("inf")))
+
+
+def sample_nearest_members(spark: SparkSession, root: str, k: int = 2) -> DataFrame:
+    """The k samples nearest to each sample over slots 0 to 3, however far away they are."""
+    near = nearest_rows(finite_samples(spark, root), "sample_id", [V.slot("features", i) for i in range(4)], k)
+    return near.select(F.col("id").alias("sample_id"), F.col("neighbour").alias("neighbour_id"), "distance", "position")
+
+
 # ---------------------------------------------------------------- column similarities
 
 def _pairs_sql(width: int, expr) -> str:
