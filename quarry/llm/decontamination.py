@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.memo import Memo
-from quarry.llm.stored import broadcast_if_few, stored
+from quarry.llm.stored import broadcast_if_small, stored
 from quarry.session import read_table
 
 WINDOW = 8
@@ -159,7 +159,7 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item. The texts to drop are broadcast if they are few,
     and joined by hash otherwise."""
     dropped = stored(leaks(documents, benchmark).select("text_hash").distinct())
-    return documents.join(broadcast_if_few(dropped), F.xxhash64("text") == dropped["text_hash"], "left_anti")
+    return documents.join(broadcast_if_small(dropped), F.xxhash64("text") == dropped["text_hash"], "left_anti")
 
 
 def document_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

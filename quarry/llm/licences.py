@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.licence_texts import LICENCES
-from quarry.llm.stored import broadcast_if_few, stored
+from quarry.llm.stored import broadcast_if_small, stored
 from quarry.session import read_table
 
 THRESHOLD = 0.8
@@ -96,7 +96,7 @@ def find_licences(documents: DataFrame, licences: dict[str, list[str]] = LICENCE
     short = (F.size("lines") > 1) & (total - F.size("lines") <= 1 + sizes[-1] * within)
     whole = F.when(short, F.filter(F.flatten("lines"), lambda w: w != "")).otherwise(F.array())
     units = words.select("row", "doc_id", F.posexplode(F.concat(F.array(whole), "lines")).alias("line", "words")).where(possible(F.size("words") - 1))
-    runs = broadcast_if_few(stored(possible_runs(documents, licences, threshold)))
+    runs = broadcast_if_small(stored(possible_runs(documents, licences, threshold)))
     flat = F.filter(F.flatten("lines"), lambda w: w != "")
     parts = (words.join(runs, "text_hash").select("row", "doc_id", "lines", flat.alias("flat"), F.explode("runs").alias("run"))
              .select("row", "doc_id", line_at("lines", F.col("run.start")).alias("line"), F.slice("flat", F.col("run.start").cast("int") + 1, F.col("run.size") + 1).alias("words"), "run"))

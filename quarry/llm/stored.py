@@ -15,7 +15,8 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_few(kept: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if it has at most ``rows``; beyond that
-    Spark joins it by key."""
-    return F.broadcast(kept) if kept.count() <= rows else kept
+def broadcast_if_small(kept: DataFrame, size: int = 32 << 20, rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table for broadcast if it has at most so many ``rows`` and its values take at most
+    ``size`` bytes as text; beyond that Spark joins it by key."""
+    count, taken = kept.limit(rows + 1).agg(F.count(F.lit(1)), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return F.broadcast(kept) if count <= rows and (taken or 0) <= size else kept

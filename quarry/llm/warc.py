@@ -11,19 +11,24 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"<a\s[^>]*?href\s*=\s*[\"']?([^\"'\s>]+)", re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|title|head|body|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[^>]*>")
+_HIDDEN_START = re.compile(r"<!--|<(script|style|template|noscript)\b", re.I)
+_HIDDEN_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript")} | {"": re.compile("-->")}
+# Tags end before the next "<", so that a page full of unclosed ones is still read only once.
+_TITLE = re.compile(r"<title[^<>]*>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_LINK = re.compile(r"<a\s[^<>]*?href\s*=\s*[\"']?([^\"'\s<>]+)", re.I)
+_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|title|head|body|blockquote|pre)\b[^<>]*>", re.I)
+_TAG = re.compile(r"<[^<>]*>")
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w-]+)", re.I)
 _BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
+_TEXT_TYPES = re.compile(r"text/|application/(?:[\w.-]+\+)?(?:xml|json|xhtml)|application/(?:javascript|rtf)", re.I)
 
 
 def digest(block: bytes) -> str:
@@ -34,9 +39,27 @@ def derived_id(source: str, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
 
 
+def visible(page: str) -> str:
+    """The page without comments, scripts and the like. One that is never closed reaches to the end of the page."""
+    parts, at = [], 0
+    while found := _HIDDEN_START.search(page, at):
+        parts.append(page[at : found.start()])
+        end = _HIDDEN_END[(found[1] or "").lower()].search(page, found.end())
+        if not end:
+            return " ".join(parts)
+        at = end.end()
+    return " ".join([*parts, page[at:]])
+
+
+def title_of(page: str) -> str:
+    start = _TITLE.search(page)
+    end = start and _TITLE_END.search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else ""
+
+
 def plain_text(page: str) -> str:
-    """Visible text of a page, one line for each block element."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    """Text of the visible part of a page, one line for each block element."""
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", page)))
     return "\n".join(x for x in (_BLANKS.sub(" ", line).strip() for line in text.split("\n")) if x)
 
 
@@ -49,23 +72,77 @@ def http_parts(block: bytes) -> tuple[str, list[str], bytes]:
     return status, headers, body
 
 
+def header_value(headers: list[str], name: str) -> str:
+    return next((h.partition(":")[2].strip() for h in headers if h.partition(":")[0].strip().lower() == name), "")
+
+
+def unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, joined; what doesn't follow the format any more is left out."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].split(b";")[0], 16)
+        except ValueError:
+            break
+        if size <= 0:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + 4 + size
+    return b"".join(parts)
+
+
+def inflated(body: bytes) -> bytes:
+    """A gzip or deflate body unpacked, as far as it is whole."""
+    parts = []
+    while body:
+        unpack = zlib.decompressobj(47)  # finds out whether gzip or zlib
+        try:
+            parts.append(unpack.decompress(body))
+        except zlib.error:
+            if not parts:  # some servers send bare deflate data
+                try:
+                    parts.append(zlib.decompressobj(-15).decompress(body))
+                except zlib.error:
+                    pass
+            break
+        body = unpack.unused_data
+    return b"".join(parts)
+
+
+def content(headers: list[str], body: bytes) -> bytes | None:
+    """What the server meant to send, without transfer and content encodings; None if it is packed in another way."""
+    if "chunked" in header_value(headers, "transfer-encoding").lower() and re.match(rb"[0-9A-Fa-f]+\s*(;[^\r\n]*)?\r\n", body):
+        body = unchunked(body)
+    for packing in reversed(header_value(headers, "content-encoding").lower().replace(",", " ").split()):
+        if packing in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body) if body[:2] == b"\x1f\x8b" or packing == "deflate" else body  # crawlers may have unpacked it
+        elif packing != "identity":
+            return None
+    return body
+
+
 def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str], bytes]]:
-    """The metadata and the conversion record of one response."""
+    """The metadata record of one response and, if its content is text, the conversion record. Without
+    a content type, content is text unless it holds zero bytes."""
     status, http_headers, body = http_parts(block)
-    kind = next((h for h in http_headers if h.lower().startswith("content-type:")), "")
-    charset = _CHARSET.search(kind.encode()) or _CHARSET.search(body[:2048])
-    try:
-        page = body.decode(charset[1].decode() if charset else "utf-8", "replace")
-    except LookupError:  # a charset that doesn't exist
-        page = body.decode("utf-8", "replace")
+    kind, sent = header_value(http_headers, "content-type"), content(http_headers, body)
+    is_text = sent is not None and bool(_TEXT_TYPES.match(kind) if kind else b"\0" not in sent)
+    page = ""
+    if is_text:
+        charset = _CHARSET.search(kind.encode()) or _CHARSET.search(sent[:2048])
+        try:
+            page = visible(sent.decode(charset[1].decode() if charset else "utf-8", "replace"))
+        except LookupError:  # a charset that doesn't exist
+            page = visible(sent.decode("utf-8", "replace"))
     source = headers.get("WARC-Record-ID") or derived_id(headers.get("WARC-Target-URI", ""), digest(block))
     link = {"WARC-Refers-To": source} | {k: headers[k] for k in ("WARC-Target-URI", "WARC-Date") if headers.get(k)}
     digests = {"source-block-digest": headers.get("WARC-Block-Digest") or digest(block), "source-payload-digest": headers.get("WARC-Payload-Digest") or digest(body)}
-    title = _TITLE.search(page)
+    title = title_of(page)
     fields = [*digests.items(), *([("http-status", status)] if status else []), *(("http-header", h) for h in http_headers)]
-    fields += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
-    fields += [("outlink", html.unescape(u)) for u in dict.fromkeys(_LINK.findall(_HIDDEN.sub(" ", page)))]
-    made = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields)), ("conversion", "text/plain; charset=utf-8", plain_text(page))]
+    fields += [("title", title)] if title else []
+    fields += [("outlink", html.unescape(u)) for u in dict.fromkeys(_LINK.findall(page))]
+    made = [("metadata", "application/warc-fields", "".join(f"{k}: {v}\r\n" for k, v in fields))]
+    made += [("conversion", "text/plain; charset=utf-8", plain_text(page))] if is_text else []
     records = []
     for name, content_type, text in made:
         out = text.encode("utf-8", "replace")
@@ -96,7 +173,7 @@ def serialised(headers: Column | str, block: Column | str) -> Column:
 
 
 def derived_records(responses: DataFrame) -> DataFrame:
-    """Two rows for each response (headers, block), other columns kept: the derived record's
-    headers and block in place of the response's."""
+    """The derived records of each response (headers, block), other columns kept: the record's
+    headers and block in place of the response's. Responses that hold no text have a metadata record only."""
     others = [c for c in responses.columns if c not in ("headers", "block")]
     return responses.select(*others, F.explode(derivatives("headers", "block")).alias("_record")).select(*others, "_record.headers", "_record.block")

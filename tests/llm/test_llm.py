@@ -1,6 +1,8 @@
 """Operators on small rows made up for the tests, against brute force, round trips or held-out rows."""
 
+import gzip
 import random
+import time
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -139,9 +141,10 @@ def test_a_repeated_phrase_is_not_a_whole_item(spark):
 
 
 def test_recurring_lines_go(spark, odd, empty):
-    rows = [(i, f"own line number {'abcdefghijkl'[i]} stays here\nPosted by user{i} at {i}:30 in {'xyz'[i % 3]}{i} forum today") for i in range(12)]
+    rng = random.Random(2)
+    rows = [(i, " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(6)) + f"\nPosted by user{i} at {i}:30 in {'xyz'[i % 3]}{i} forum today") for i in range(12)]
     cleaned = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), least=12).collect()
-    assert all(r.text == rows[r.doc_id][1].split("\n")[0] and r.dropped_lines == 1 for r in cleaned if "own" in r.text) or all("Posted" not in r.text for r in cleaned)
+    assert {(r.doc_id, r.text, r.dropped_lines) for r in cleaned} == {(0, rows[0][1], 0), *((i, t.split("\n")[0], 1) for i, t in rows[1:])}
     assert line_templates.without_recurring_lines(odd).count() == len(ODD) and line_templates.without_recurring_lines(empty).count() == 0
 
 
@@ -156,7 +159,30 @@ def test_templates_among_ordinary_lines_go(spark):
     kinds = {"a": lambda: f"See the full list of {name()} in our {name()} shop", "b": lambda: f"See the full story by {name()} at {rng.choice(['noon', 'night'])} today again", "own": lambda: "See the full " + " ".join(name() for _ in range(7))}
     rows = [(i, kinds[kind]()) for i, kind in enumerate(["a"] * 15 + ["b"] * 15 + ["own"] * 100)]
     cleaned = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    assert {r.doc_id for r in cleaned if r.dropped_lines} == set(range(30))
+    assert {r.doc_id for r in cleaned if r.dropped_lines} == set(range(30)) - {0, 15}
+
+
+def test_a_list_in_one_document_stays(spark):
+    steps = "\n".join(f"Step of the plan {x} which ends {y} well" for x in ("alpha", "beta", "gamma", "delta") for y in ("very", "quite", "rather", "mostly"))
+    rows = [(1, steps), (1, steps), (2, "Step of the plan omega which ends badly here"), (3, "same line\n" * 30)]
+    cleaned = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.text) for r in cleaned.collect()) == sorted(rows)
+
+
+def test_copied_lines_stay_once_whatever_their_length(spark):
+    """Lines of made-up words against plain counting; none of them share a template."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    lines = {" ".join(word() for _ in range(n)): copies for n in (1, 3, 12, 45, 50, 51, 90) for copies in (1, 2, 9, 10, 25)}
+    held = {i: [] for i in range(40)}
+    for line, copies in lines.items():
+        for i in rng.sample(range(40), copies):
+            held[i] += [line] * rng.randint(1, 2)
+    rows = [(i, "\n".join(own), "kept", i, "x") for i, own in held.items()]
+    cleaned = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string, dropped string, dropped_lines int, key string"))
+    first = {line: min(i for i, own in held.items() if line in own) for line in lines}
+    goes = lambda i, line: lines[line] >= (2 if line.count(" ") >= 50 else 10) and first[line] != i
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: "\n".join(x for x in own if not goes(i, x)) for i, own in held.items()}
 
 
 def test_long_passages_stay_in_one_document(spark):
@@ -280,3 +306,33 @@ def test_warc_derivatives_refer_to_their_response(spark):
     assert text.headers["WARC-Source-Payload-Digest"] == warc.digest(page)
     assert all(x in bytes(meta.block).decode() for x in (warc.digest(block), "X-Source: made up", "outlink: /next", "title: A & B"))
     assert {r.page for r in records} == {1, 3}
+
+
+def warc_text(headers, body):
+    """Conversion text of a made-up response, or None without such a record."""
+    records = warc.derive({}, b"HTTP/1.1 200 OK\r\n" + headers + b"\r\n\r\n" + body)
+    assert records[0][0]["WARC-Type"] == "metadata" and f"source-payload-digest: {warc.digest(body)}" in records[0][1].decode()
+    return records[1][1].decode() if len(records) > 1 else None
+
+
+def test_warc_bodies_are_unpacked():
+    page = "<p>Été <b>one</b></p>two".encode()
+    chunks = b"5\r\n" + page[:5] + b"\r\n" + f"{len(page) - 5:x};x=1".encode() + b"\r\n" + page[5:] + b"\r\n0\r\n\r\n"
+    packed = gzip.compress(page)
+    raw = zlib.compressobj(wbits=-15)
+    html = b"Content-Type: text/html; charset=utf-8"
+    for headers, body in ((b"", page), (b"\r\nTransfer-Encoding: chunked", chunks), (b"\r\nContent-Encoding: gzip", packed), (b"\r\ncontent-encoding: gzip", gzip.compress(page[:9]) + gzip.compress(page[9:])),
+                          (b"\r\nContent-Encoding: deflate", zlib.compress(page)), (b"\r\nContent-Encoding: deflate", raw.compress(page) + raw.flush()), (b"\r\nContent-Encoding: gzip", page),
+                          (b"\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked", f"{len(packed):x}".encode() + b"\r\n" + packed + b"\r\n0\r\n\r\n")):
+        assert warc_text(html + headers, body) == "Été one\ntwo"
+    assert warc_text(html + b"\r\nContent-Encoding: br", b"\x8b\x01\x80") is None
+    assert warc_text(b"Content-Type: image/png", b"\x89PNG\r\n") is None and warc_text(b"X: y", b"\x89PNG\0") is None
+    assert warc_text(b"X: y", page) == "Été one\ntwo"
+
+
+def test_malformed_pages_are_read_in_one_pass():
+    start = time.monotonic()
+    for part in "<!--", "<script>", "<", "<title>", "<a href=", "<a ", "<p ", "&", "<!-- --", "</", "<a href = ":
+        warc.derive({}, b"x <b>kept</b> " + part.encode() * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 11
+    assert warc_text(b"Content-Type: text/html", b"one<!-- a --> two <SCRIPT>x</script > three <!-- no end") == "one two three"
