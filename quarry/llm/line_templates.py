@@ -88,7 +88,8 @@ def recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataF
 def without_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """Documents with ``text`` freed of lines that recur, but for the document with the smallest id that holds them,
     and ``dropped_lines``. Texts that held nothing else become empty; null texts stay null."""
-    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("key"), F.struct("*").alias("given"))
+    others = [c for c in documents.columns if c not in ("doc_id", "text", "dropped_lines")]
+    rows = documents.select("doc_id", "text", F.xxhash64("text").alias("key"), F.struct("doc_id", *others).alias("given"))
     dropped = stored(recurring_lines(documents, least))
     hashes = F.transform(lines_of("text"), lambda x: F.xxhash64(masked(x)))
     found = (rows.select("key", F.explode(F.array_distinct(hashes)).alias("line")).join(dropped, "line")
@@ -96,8 +97,7 @@ def without_recurring_lines(documents: DataFrame, least: int = LEAST_DOCUMENTS)
     goes = lambda line: F.exists("dropped", lambda d: (d["line"] == line) & ~d["first"].eqNullSafe(F.col("doc_id")))
     kept = F.filter(lines_of("text"), lambda x: ~bound(F.xxhash64(masked(x)), goes))
     cleaned = rows.join(found, "key", "left").withColumn("kept", F.when(F.col("dropped").isNotNull(), kept))
-    columns = [F.coalesce(F.array_join("kept", "\n"), "text").alias(c) if c == "text" else F.col("given")[c].alias(c) for c in documents.columns if c != "dropped_lines"]
-    return cleaned.select(*columns, F.coalesce(F.size(lines_of("text")) - F.size("kept"), F.lit(0)).alias("dropped_lines"))
+    return cleaned.select("doc_id", F.coalesce(F.array_join("kept", "\n"), "text").alias("text"), *[F.col("given")[c].alias(c) for c in others], F.coalesce(F.size(lines_of("text")) - F.size("kept"), F.lit(0)).alias("dropped_lines"))
 
 
 def document_line_templates(spark: SparkSession, root: str) -> DataFrame:

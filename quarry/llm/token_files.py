@@ -29,7 +29,7 @@ _DOCUMENTS = pa.schema({"stretch": pa.int32(), "start": pa.int64(), "doc_id": pa
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Tokenize ``documents`` (doc_id, text) and write them to ``path`` in ascending order of
-    doc_id; null ids come first, equal ids in order of their texts. Null texts hold the end id
+    doc_id; null ids come first, equal ids in an order that depends on their texts only. Null texts hold the end id
     alone. A block closes with the document that fills it, so no document is split."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +58,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             yield close()
 
     (documents.select("doc_id", "text")
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+     .repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"))
      .mapInArrow(encode, BLOCKS).write.parquet(path))
 
 
