@@ -111,7 +111,23 @@ def link_rank(edges: DataFrame, iterations: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- connected components
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+SALTS = 64  # parts into which the edges of a hot vertex are dealt
+
+
+def dealt_edges(edges: DataFrame, hot_degree: int) -> tuple[DataFrame, DataFrame | None]:
+    """Both directions of all edges, stored by ``src`` and ``part``, and the hot vertices (id), if any. The edges of
+    a vertex with more than ``hot_degree`` are dealt into ``SALTS`` parts, those of others have part 0."""
+    both = (edges.select("src", "dst")
+            .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .where(F.col("src") != F.col("dst")).distinct())
+    hot = cut_lineage(both.groupBy("src").count().where(F.col("count") > hot_degree).select(F.col("src").alias("id"), F.lit(True).alias("hot")))
+    if hot.isEmpty():
+        return both.withColumn("part", F.lit(0)).repartition("src").cache(), None
+    part = F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(SALTS)).cast("int")).otherwise(0)
+    return both.join(hot.withColumnRenamed("id", "src"), "src", "left").select("src", "dst", part.alias("part")).repartition("src", "part").cache(), hot
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200, hot_degree: int = 100_000) -> DataFrame:
     """Weakly connected components: each vertex labelled with the smallest id it reaches
     ignoring direction. Returns (id, component).
 
@@ -120,15 +136,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     long chains settle in about log(diameter) rounds instead of one round per hop. Labels
     only decrease and always name a vertex of the same component, so the fixed point is
     the component minimum. The giant component makes its label a hot join key; adaptive
-    execution splits that skewed partition.
+    execution splits that skewed partition. The edges of vertices with more than ``hot_degree`` are spread
+    over many tasks, each of which gets a copy of the vertex's label.
     """
-    und = (edges.select("src", "dst")
-           .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct()
-           .repartition("src").cache())
+    und, hot = dealt_edges(edges, hot_degree)
+    keys = ["src"] if hot is None else ["src", "part"]
+
+    def copies(of: DataFrame) -> DataFrame:
+        if hot is None:
+            return of
+        parts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+        return of.join(hot, "id", "left").select("id", "label", F.explode(parts).alias("part"))
+
     labels = vertices_of(edges.select("src", "dst")).select("id", F.col("id").alias("label"))
     for i in range(1, max_rounds + 1):
-        nbr = (und.join(labels.withColumnRenamed("id", "src"), "src")
+        nbr = (und.join(copies(labels).withColumnRenamed("id", "src"), keys)
                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("p")))
         prop = (labels.join(nbr, "id", "left")
                 .select("id", "label", F.least("label", F.coalesce("p", "label")).alias("l1")))

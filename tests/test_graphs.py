@@ -2,6 +2,7 @@ import heapq
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.plans import graphs as Q
@@ -73,10 +74,11 @@ def test_shortest_paths_dijkstra(spark, request, folder):
         verts |= {int(s), int(d)}
         if w == w and w is not None:
             adj[int(s)][int(d)] = min(adj[int(s)].get(int(d), float("inf")), float(w))
+    source = max(adj, key=lambda v: len(adj[v]))  # follows the most others
     dist = {v: float("inf") for v in verts}
-    if 1 in dist:
-        dist[1] = 0.0
-        heap = [(0.0, 1)]
+    if source in dist:
+        dist[source] = 0.0
+        heap = [(0.0, source)]
         while heap:
             d0, u = heapq.heappop(heap)
             if d0 > dist[u]:
@@ -85,7 +87,8 @@ def test_shortest_paths_dijkstra(spark, request, folder):
                 if d0 + w < dist[v]:
                     dist[v] = d0 + w
                     heapq.heappush(heap, (dist[v], v))
-    got = {r["member_id"]: r["distance"] for r in Q.follower_shortest_paths(spark, root).collect()}
+    got = {r["member_id"]: r["distance"] for r in Q.follower_shortest_paths(spark, root, source).collect()}
+    assert sum(d < float("inf") for d in dist.values()) > 2
     assert set(got) == set(dist)
     for v in dist:
         assert got[v] == pytest.approx(dist[v], rel=1e-9) or got[v] == dist[v]
@@ -138,3 +141,16 @@ def test_neighbor_aggregate(spark):
                                {"n": F.count, "mean": F.avg})
     got = {r["id"]: (r["n"], r["mean"]) for r in out.collect()}
     assert got == {1: (2, 45.0), 2: (1, 50.0)}
+
+
+def test_components_with_a_hot_vertex(spark):
+    """One vertex has half of all edges; they are spread over many tasks, and the labels stay right."""
+    edges = [(5, i) for i in range(100, 400)] + [(i, i + 1) for i in range(400, 700)] + [(100, 3), (700, 399), (1000, 1001), (1002, 1002)]
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    dealt, hot = G.dealt_edges(df, 50)
+    assert [r["id"] for r in hot.collect()] == [5]
+    sizes = [r["count"] for r in dealt.where("src = 5").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) < 150
+    expected = {v: 3 for v in (3, 5, *range(100, 701))} | {1000: 1000, 1001: 1000, 1002: 1002}
+    for degree in (50, 100_000):
+        assert {r["id"]: r["component"] for r in G.connected_components(df, hot_degree=degree).collect()} == expected
