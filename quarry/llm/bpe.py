@@ -75,17 +75,16 @@ class IdEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.word = self.tokenizer.model.tokenize
-        self.memo = PieceMemo(self._find)
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        word = tokenizer.model.tokenize
 
-    def _library(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        def find(piece: str) -> bytes:
+            if piece.isalpha() or piece[:1] == " " and piece[1:].isalpha():  # one pretoken
+                return array("I", [t.id for t in word(as_characters(piece))]).tobytes()
+            return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
-    def _find(self, piece: str) -> bytes:
-        if piece.isalpha() or piece[:1] == " " and piece[1:].isalpha():  # one pretoken
-            return array("I", [t.id for t in self.word(as_characters(piece))]).tobytes()
-        return self._library(piece)
+        # The memo must not refer to the encoder: the two would outlive their task until Python looks for cycles.
+        self.memo = PieceMemo(find)
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.memo.__getitem__, pieces(text))) if text else b""
