@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -69,13 +70,19 @@ class PieceMemo(Memo):
         return super().__missing__(piece)
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of this Python worker; reading its file anew in every task takes much memory."""
+    return Tokenizer.from_file(path)
+
+
 class IdEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes, exactly as the
     tokenizers library gives them (no added tokens, special strings handled as its default)."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizer = load_tokenizer(path)
         word = tokenizer.model.tokenize
 
         def find(piece: str) -> bytes:
