@@ -140,7 +140,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict for every document."""
     documents = read_table(spark, root, "documents")
     model = train(documents, read_table(spark, root, "labels"))
-    return documents.select("doc_id", quality("text", model).alias("q")).select("doc_id", "q.*")
+    return documents.select("doc_id", quality("text", model).alias("q")).select("doc_id", *[f"q.{c}" for c in (*COUNTS, "base_failed", "kept", "probability")])
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
