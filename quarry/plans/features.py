@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import Aggregate, aggregate_records
 from quarry.operators.linear import moments, penalised_fit
-from quarry.plans.samples import SLOTS, WIDTH, finite_samples
+from quarry.plans.samples import SLOTS, WIDTH, finite_samples, usable
 from quarry.session import read_table, scratch_path
 
 log = logging.getLogger(__name__)
@@ -54,6 +54,25 @@ def sample_slot_recoding(spark: SparkSession, root: str, max_categories: int = 1
     return rows.select("sample_id", F.array(*[code(i) if i in places else F.col("features")[i] for i in range(WIDTH)]).alias("features"))
 
 
+# ---------------------------------------------------------------- feature selection
+
+def sample_feature_selection(spark: SparkSession, root: str, top: int = 2, max_distinct: int = 10) -> DataFrame:
+    """Chi-square statistic of each slot with at most ``max_distinct`` values against the class; the
+    ``top`` highest are selected (ties by slot)."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import ChiSquareTest
+
+    rows = usable(spark, root, need=("class_label",)).select("features", F.col("class_label").cast("double").alias("label"))
+    sizes = {i: len(values) for i, values in enumerate(aggregate_records(rows, slot_values(WIDTH, max_distinct))) if values}
+    if not sizes:
+        return spark.createDataFrame([], "slot int, distinct_values int, statistic double, selected boolean")
+    slots = rows.select("label", array_to_vector(F.array(*[F.col("features")[i] for i in sizes])).alias("slots"))
+    statistics = ChiSquareTest.test(slots, "slots", "label").first().statistics
+    ranked = sorted(zip(sizes, map(float, statistics)), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(i, sizes[i], s, place < top) for place, (i, s) in enumerate(ranked)],
+                                 "slot int, distinct_values int, statistic double, selected boolean")
+
+
 # ---------------------------------------------------------------- formulas
 
 FEED_NUMBERS = ("product_life", "quantity_within_set")

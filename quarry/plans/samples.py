@@ -144,22 +144,23 @@ def euclidean_pairs(points: DataFrame, id_col: str, dims: list[Column], threshol
     """All pairs a < b closer than ``threshold`` (exact), by a grid join.
 
     Space is cut into cells of side ``threshold``; a pair closer than the threshold lies in
-    the same or adjacent cells, so each point is joined only with the points of its 3^d
-    neighbouring cells. Returns (a, b, distance)."""
+    the same or adjacent cells. As pairs have no order, each point is joined only with its own
+    cell and one half of the neighbouring ones. Returns (a, b, distance)."""
     import itertools
 
     d = len(dims)
     cells = [F.floor(c / threshold).cast("long") for c in dims]
     base = points.select(F.col(id_col).alias("id"), F.array(*dims).alias("x"),
                          F.array(*cells).alias("cell"))
-    offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=d)]
-    shifted = base.select(F.col("id").alias("id_b"), F.col("x").alias("x_b"),
+    half = [o for o in itertools.product((-1, 0, 1), repeat=d) if o >= (0,) * d]
+    shifted = base.select(F.col("id").alias("id_b"), F.col("x").alias("x_b"), F.col("cell").alias("cell_b"),
                           F.explode(F.array(*[F.array(*[F.col("cell")[i] + o[i] for i in range(d)])
-                                              for o in offsets])).alias("cell"))
-    cand = base.join(shifted, "cell").where(F.col("id") < F.col("id_b"))
+                                              for o in half])).alias("cell"))
+    cand = base.join(shifted, "cell").where(
+        (F.col("id") < F.col("id_b")) | ((F.col("id") > F.col("id_b")) & (F.col("cell") != F.col("cell_b"))))
     dist = F.sqrt(F.aggregate(F.zip_with("x", "x_b", lambda a, b: (a - b) * (a - b)),
                               F.lit(0.0), lambda acc, v: acc + v))
-    return (cand.select(F.col("id").alias("a"), F.col("id_b").alias("b"), dist.alias("distance"))
+    return (cand.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"), dist.alias("distance"))
             .where(F.col("distance") < threshold))
 
 
@@ -440,37 +441,6 @@ def sample_vector_expansion(spark: SparkSession, root: str) -> DataFrame:
         F.array(*[s[0] * s[j] for j in (12, 13, 14)]).alias("interaction"))
 
 
-# ---------------------------------------------------------------- feature selection
-
-def sample_feature_selection(spark: SparkSession, root: str, top: int = 2, max_distinct: int = 10) -> DataFrame:
-    """Chi-square statistic of each categorical slot (at most ``max_distinct`` values)
-    against the class; the ``top`` highest are selected (ties by slot)."""
-    from pyspark.ml.feature import RFormula
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import ChiSquareTest
-
-    data = usable(spark, root, need=("class_label",)).cache()
-    distinct = data.agg(*[F.count_distinct(V.slot("features", i)).alias(f"d{i}") for i in range(WIDTH)]).first()
-    cats = [i for i in range(WIDTH) if distinct[f"d{i}"] <= max_distinct]
-    if not cats:
-        return spark.createDataFrame([], "slot int, distinct_values int, statistic double, selected boolean")
-    vec = data.select(F.col("class_label").cast("double").alias("label"),
-                      array_to_vector(F.array(*[V.slot("features", i) for i in cats])).alias("v"))
-    res = ChiSquareTest.test(vec, "v", "label").first()
-    rows = sorted([(i, int(distinct[f"d{i}"]), float(res.statistics[p])) for p, i in enumerate(cats)],
-                  key=lambda r: (-r[2], r[0]))
-    chosen = {r[0] for r in rows[:top]}
-    from pyspark.ml.feature import VectorIndexer
-
-    indexer = VectorIndexer(inputCol="vec", outputCol="ix", maxCategories=max_distinct).fit(with_vector(data))
-    log.info("categorical slots by vector indexing: %s", sorted(indexer.categoryMaps))
-    framed = data.select("class_label", *[V.slot("features", i).alias(SLOTS[i]) for i in cats])
-    formula = RFormula(formula=f"class_label ~ {' + '.join(SLOTS[i] for i in cats)}").fit(framed)
-    log.info("formula features: %s", formula.transform(framed).select("features").first()[0].size)
-    return spark.createDataFrame([(i, d, s, i in chosen) for i, d, s in rows],
-                                 "slot int, distinct_values int, statistic double, selected boolean")
-
-
 # ---------------------------------------------------------------- classifiers
 
 def binary_rows(spark: SparkSession, root: str) -> DataFrame:

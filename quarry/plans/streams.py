@@ -69,12 +69,13 @@ FROM page_views GROUP BY 1, 2, 3
 """
 
 
+def micros(interval: str) -> int:
+    amount, unit = interval.split()
+    return int(amount) * US[unit.rstrip("s")]
+
+
 def pane_width(size: str, slide: str) -> str:
     """The longest interval that divides both: sliding windows are made of whole panes of it."""
-    def micros(interval: str) -> int:
-        amount, unit = interval.split()
-        return int(amount) * US[unit.rstrip("s")]
-
     return f"{math.gcd(micros(size), micros(slide))} microseconds"
 
 
@@ -172,20 +173,31 @@ SELECT window_start, window_end, count(DISTINCT member_id) AS active_members FRO
 
 def page_view_active_users(spark: SparkSession, root: str, size: str = "15 minutes",
                            slide: str = "2 minutes") -> DataFrame:
-    """Exact distinct members per sliding window: partials are distinct (pane, member) pairs,
-    which merge exactly across micro-batches."""
+    """Exact distinct members per sliding window. Partials are distinct (pane, member) pairs, which
+    merge exactly across micro-batches.
+
+    A pane lies in a run of windows. Of each member's panes in order of time, every one adds only the
+    windows that the pane before it didn't reach, so a member counts once in each window. Equal runs
+    are counted together, and only these counts are copied into the windows."""
     _utc(spark)
+    length, step = micros(size), micros(slide)
 
     def partial(batch: DataFrame, _id: int) -> DataFrame:
         pane = F.window("event_time", pane_width(size, slide)).start
         return batch.where(F.col("member_id").isNotNull()).select(pane.alias("pane"), "member_id").distinct()
 
     def merge(parts: DataFrame) -> DataFrame:
-        w = F.window("pane", size, slide)
-        return (parts.select("pane", "member_id").distinct()
-                .select(w.start.alias("window_start"), w.end.alias("window_end"), "member_id").distinct()
-                .groupBy("window_start", "window_end")
-                .agg(F.count(F.lit(1)).alias("active_members")))
+        at = F.unix_micros("pane")
+        last = at - F.pmod(at, F.lit(step))
+        first = at - length - F.pmod(at - length, F.lit(step)) + step
+        reached = F.lag(last).over(Window.partitionBy("member_id").orderBy("pane"))
+        runs = (parts.select("pane", "member_id").distinct()
+                .select(F.greatest(first, reached + step).alias("first"), last.alias("last"))
+                .where("first <= last").groupBy("first", "last").agg(F.count(F.lit(1)).alias("members")))
+        return (runs.select(F.explode(F.sequence("first", "last", F.lit(step))).alias("start"), "members")
+                .groupBy("start").agg(F.sum("members").alias("active_members"))
+                .select(F.timestamp_micros("start").alias("window_start"),
+                        F.timestamp_micros(F.col("start") + length).alias("window_end"), "active_members"))
 
     return stream_job(spark, table_stream(spark, root, "page_views"), partial, merge, "active_users")
 

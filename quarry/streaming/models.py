@@ -13,10 +13,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.vectors import least_squares_slope
+from quarry.operators.vectors import gram_matrix, least_squares_slope
 from quarry.session import read_if_written
 from quarry.streaming.runner import BATCH_COLUMN
 
@@ -123,16 +124,35 @@ def least_squares_gradient(features: str, label: str, width: int):
 
 
 def logistic_gradient(features: str, label: str, width: int):
-    """Mean gradient of the logistic loss for 0/1 labels; one pass over the batch for each step."""
+    """Mean gradient of the logistic loss for 0/1 labels.
+
+    A pass over the batch gives the gradient and its curvature at the weights of one step; the steps
+    after it follow that curvature. Steps get shorter, so the passes get rarer: they are made at steps
+    1, 2, 4, 8 and so on, six for 50 steps."""
     def slope(data: DataFrame):
+        calls, seen = 0, None
+
         def gradient(w: list[float]) -> list[float]:
-            err = F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(features, w))) - F.col(label)
-            r = data.agg(*[F.avg(F.col(features)[i] * err).alias(f"g{i}") for i in range(width)]).first()
-            return [r[f"g{i}"] for i in range(width)]
+            nonlocal calls, seen
+            calls += 1
+            if calls & (calls - 1) == 0:
+                seen = np.array(w), *_logistic_sums(data, features, label, width, w)
+            at, level, curvature = seen
+            return (level + curvature @ (np.array(w) - at)).tolist()
         return gradient
     return slope
 
 
+def _logistic_sums(data: DataFrame, features: str, label: str, width: int, w: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean gradient and second derivatives of the logistic loss at the weights ``w``, in one pass."""
+    p = data.select(features, F.col(label).cast("double").alias("_y"),
+                    (F.lit(1.0) / (F.lit(1.0) + F.exp(-_dot(features, w)))).alias("_p"))
+    spread = F.sqrt(F.greatest(F.col("_p") * (1 - F.col("_p")), F.lit(1e-12)))
+    row = F.concat(F.transform(features, lambda x: x * F.col("_s")), F.array((F.col("_p") - F.col("_y")) / F.col("_s"), F.lit(1.0)))
+    sums = gram_matrix(p.withColumn("_s", spread).select(row.alias("_row")), "_row", width + 2)
+    return sums[:width, width] / sums[-1, -1], sums[:width, :width] / sums[-1, -1]
+
+
 TOTALS_SCHEMA = "key long, total long"
 
 

@@ -104,3 +104,27 @@ def test_one_feature_by_hand():
     assert penalised_fit(sums, 1.0, "l1") == (pytest.approx(9.0), pytest.approx([1.0]))
     assert penalised_fit(sums, 4.0, "l1", [5.0]) == (10.0, [0.0])
     assert penalised_fit(sums, 1.0, "l2")[1] == pytest.approx([1.0])
+
+
+@pytest.mark.parametrize("folder", ["medium", "odd"])
+def test_feature_selection_matches_contingency_tables(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    rows = duck(root, "SELECT features, class_label FROM samples WHERE class_label IS NOT NULL AND len(features) = 16")
+    x = np.array([np.asarray(f, float) for f in rows.features])
+    kept = ~np.isnan(x).any(axis=1)
+    x, y = x[kept], rows.class_label.to_numpy()[kept]
+    expected = {}
+    for i in range(16):
+        values, at = np.unique(x[:, i], return_inverse=True)
+        if len(values) <= 10:
+            table = np.zeros((len(values), 5))
+            np.add.at(table, (at, y.astype(int)), 1)
+            table = table[:, table.sum(axis=0) > 0]
+            mean = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+            expected[i] = (len(values), ((table - mean) ** 2 / mean).sum())
+    got = features.sample_feature_selection(spark, root).toPandas().set_index("slot")
+    assert set(got.index) == set(expected)
+    for i, (size, statistic) in expected.items():
+        assert got.distinct_values[i] == size and got.statistic[i] == pytest.approx(statistic)
+    best = sorted(expected, key=lambda i: (-expected[i][1], i))[:2]
+    assert set(got.index[got.selected]) == set(best)

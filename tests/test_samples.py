@@ -193,8 +193,6 @@ def test_trees_survival_isotonic_tests(spark, small):
     assert set(tests.test) == {"fit", "independence_x12", "independence_x13", "independence_x14",
                                "independence_x15", "ks_x0"}
     assert tests.p_value.between(0, 1).all()
-    sel = S.sample_feature_selection(spark, small).toPandas()
-    assert sel.selected.sum() == min(2, len(sel))
     back = S.sample_libsvm_round_trip(spark, small).toPandas()
     assert len(back) == len(_usable(small, need=("class_label",)))
 
@@ -279,3 +277,17 @@ def test_sql_stage(spark, odd):
     rows = S.sample_sql_stage(spark, odd).toPandas()
     assert len(rows) == S.samples(spark, odd).count()
     assert np.allclose(rows.v3, rows.v1 + rows.v2, equal_nan=True) and np.allclose(rows.v4, rows.v1 * rows.v2, equal_nan=True)
+
+
+def test_stream_logistic_weights_follow_full_gradient_steps(spark):
+    from quarry.streaming import models as SM
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 3))
+    y = (rng.random(500) < 1 / (1 + np.exp(-(x @ [1.5, -1.0, 0.2])))).astype(float)
+    rows = spark.createDataFrame([(r.tolist(), float(v)) for r, v in zip(x, y)], "features array<double>, y double")
+    gradient = SM.logistic_gradient("features", "y", 3)(rows)
+    got, exact = np.zeros(3), np.zeros(3)
+    for t in range(1, 51):
+        got = got - np.array(gradient(got.tolist())) / math.sqrt(t)
+        exact = exact - x.T @ (1 / (1 + np.exp(-(x @ exact))) - y) / 500 / math.sqrt(t)
+    assert np.allclose(got, exact, atol=0.02)
