@@ -451,3 +451,83 @@ def product_feed_intake(spark: SparkSession, root: str, output: str | None = Non
     (checked.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
      .write.parquet(f"{output}/reasons"))
     return result
+
+
+# ---------------------------------------------------------------- one record for each product
+
+FEED_ATTRIBUTES = (
+    "product_classification", "product_nm", "brand_line", "use_yn", "size_class", "size_cd", "color_nm", "material_nm",
+    "gender", "type_class", "type_cd", "quantity_within_set", "product_life", "brand_cd", "registered_on", "sale_start_ymd")
+
+
+def _best_record_sql() -> str:
+    conflicts = " + ".join(f"(count(DISTINCT {a}) FILTER (WHERE trim({a}) <> '') > 1)::INT" for a in FEED_ATTRIBUTES)
+    newest = ", ".join(f"arg_max({a}, feed_row_id) FILTER (WHERE trim({a}) <> '') AS {a}" for a in FEED_ATTRIBUTES)
+    return f"""
+SELECT product_reference_num, count(DISTINCT feed_row_id) AS feed_rows, CAST({conflicts} AS INTEGER) AS conflicts, {newest}
+FROM product_feed WHERE trim(product_reference_num) <> '' GROUP BY product_reference_num
+"""
+
+
+PRODUCT_BEST_RECORD_SQL = _best_record_sql()
+
+
+def merged_records(rows: DataFrame, key: str, version: str, rows_name: str = "feed_rows") -> DataFrame:
+    """One record for each ``key`` with the newest usable value of every other column, so it may combine
+    several rows. Null, empty and blank values are not usable; rows without a usable key are left out.
+
+    ``conflicts`` is the number of columns with different usable values. Rows equal in ``version`` are
+    copies and count once."""
+    usable = lambda c: F.when(F.trim(c) != "", F.col(c))
+    attributes = [c for c in rows.columns if c not in (key, version)]
+    merged = (rows.where(F.trim(key) != "").groupBy(key).agg(
+        F.count_distinct(version).alias(rows_name),
+        *[F.max_by(c, F.when(usable(c).isNotNull(), F.col(version))).alias(c) for c in attributes],
+        *[(F.min(usable(c)) != F.max(usable(c))).alias(f"differs_{c}") for c in attributes]))
+    conflicts = sum((F.coalesce(F.col(f"differs_{c}"), F.lit(False)).cast("int") for c in attributes), F.lit(0))
+    return merged.select(key, rows_name, conflicts.alias("conflicts"), *attributes)
+
+
+def product_best_record(spark: SparkSession, root: str) -> DataFrame:
+    """Every product of the feed as one record, made of the newest usable value of each attribute."""
+    return merged_records(read_table(spark, root, "product_feed"), "product_reference_num", "feed_row_id")
+
+
+# ---------------------------------------------------------------- column profile
+
+PRODUCT_FEED_PROFILE_SQL = """
+WITH f AS (SELECT DISTINCT ON (feed_row_id) * FROM product_feed),
+v AS (SELECT column_name, value FROM f UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (feed_row_id))))),
+c AS (SELECT column_name, value, count(*) AS n FROM v GROUP BY ALL),
+t AS (SELECT DISTINCT ON (column_name) column_name, value AS top_value, n AS top_count
+      FROM c WHERE value IS NOT NULL ORDER BY column_name, n DESC, value)
+SELECT column_name, CAST(sum(n) AS BIGINT) AS feed_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS BIGINT) AS nulls,
+       CAST(coalesce(sum(n) FILTER (WHERE trim(value) = ''), 0) AS BIGINT) AS blanks,
+       count(value) AS distinct_values, any_value(top_value) AS top_value, coalesce(any_value(top_count), 0) AS top_count,
+       CAST(min(length(value)) AS INTEGER) AS min_length, CAST(max(length(value)) AS INTEGER) AS max_length
+FROM c LEFT JOIN t USING (column_name) GROUP BY column_name
+"""
+
+
+def profile_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """For each text column: rows, nulls, blanks, distinct values, the commonest value (ties to the smallest)
+    and the lengths of values. Values are counted first, so a frequent one reaches the summary as one row."""
+    values = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("v"))
+    counts = values.select("v.*").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    top = F.min(F.when(known, F.struct((-F.col("n")).alias("less"), "value")))
+    found = counts.groupBy("column_name").agg(
+        F.sum("n").alias("feed_rows"), F.sum(F.when(~known, F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.trim("value") == "", F.col("n"))).alias("blanks"), F.count("value").alias("distinct_values"),
+        top.alias("top"), F.min(F.length("value")).alias("min_length"), F.max(F.length("value")).alias("max_length"))
+    names = rows.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("feed_rows", "nulls", "blanks", "distinct_values")],
+        F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.less"), F.lit(0)).alias("top_count"), "min_length", "max_length")
+
+
+def product_feed_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, distinct values, commonest value and text lengths of every column of the product feed."""
+    feed = read_table(spark, root, "product_feed").dropDuplicates(["feed_row_id"])
+    return profile_columns(feed, [c for c in feed.columns if c != "feed_row_id"])

@@ -6,6 +6,8 @@ from quarry.plans import products as P
 from tests.conftest import assert_same_rows, duck
 
 SQL_CASES = [
+    (P.product_best_record, P.PRODUCT_BEST_RECORD_SQL),
+    (P.product_feed_profile, P.PRODUCT_FEED_PROFILE_SQL),
     (P.product_delimited_exchange, P.PRODUCT_DELIMITED_EXCHANGE_SQL),
     (P.product_feed_intake, P.PRODUCT_FEED_INTAKE_SQL),
     (P.product_csv_group_duplicates, P.PRODUCT_CSV_GROUP_DUPLICATES_SQL),
@@ -67,3 +69,16 @@ def test_rules_with_several_conditions_are_rejected(spark):
     rule = quality.parse_rule(1, '{"selected": [], "condition": [{"operator": "GROUP_BY", "columns": ["A"]},'
                                  ' {"operator": "GROUP_BY", "columns": ["B"]}]}')
     assert quality.check_rules(spark.range(2).selectExpr("id AS a", "id AS b"), [rule]).rejected == [1]
+
+
+def test_best_record_combines_rows_and_counts_conflicts(spark):
+    rows = [(1, "P", "red", "S"), (2, "P", " ", "M"), (2, "P", " ", "M"), (3, "P", None, "M"), (4, " ", "x", "y"), (5, None, "x", "y")]
+    feed = spark.createDataFrame(rows, "feed_row_id long, ref string, color string, size string")
+    assert [tuple(r) for r in P.merged_records(feed, "ref", "feed_row_id").collect()] == [("P", 3, 1, "red", "M")]
+
+
+def test_profile_of_empty_and_null_columns(spark):
+    rows = spark.createDataFrame([(None, "b"), (None, "a"), (None, "")], "x string, y string")
+    got = {r[0]: tuple(r)[1:] for r in P.profile_columns(rows, ["x", "y"]).collect()}
+    assert got == {"x": (3, 3, 0, 0, None, 0, None, None), "y": (3, 0, 1, 3, "", 1, 0, 1)}
+    assert P.profile_columns(rows.limit(0), ["x"]).first()[1:5] == (0, 0, 0, 0)
