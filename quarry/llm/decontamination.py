@@ -7,7 +7,9 @@ stands for one benchmark value has to be one value everywhere. So a question is
 copied and when only its numbers, names or units were changed.
 
 Short texts, and those made up mostly of slots, have too few windows that tell them apart. They
-also get one key made of all their words, which is joined with the documents' runs of that length.
+also get one key made of all their words, and one that leaves their numbers open, which are joined
+with the documents' runs of that length. Many texts hold such a short run by chance ("Paris", "in other
+words"), so a run counts only while it is rare among all documents.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from quarry.session import read_table
 WINDOW = 8
 COVERAGE = 0.5
 FEWEST_WINDOWS = 2  # the first window alone can be lost by what stands before it in a document
+PLAIN = 4  # words besides numbers that a run needs for its numbers to be left open
+RARE_TEXTS, RARE_SHARE = 10, 0.001  # a run is rare in at most so many texts, or that share of all documents
 FILTER_BITS = 1 << 24
 UNITS = frozenset(
     "% mm cm m km in inch inches ft foot feet yd yard yards mile miles mg g kg oz lb lbs pound pounds ton tons tonne tonnes "
@@ -71,15 +75,18 @@ def template_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes, filled[WINDOW:] - filled[:-WINDOW] <= WINDOW // 2, slot
 
 
-def run_keys(codes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each length that fits, the hashes of all runs of so many words, slots or not."""
-    values = codes & ~_KINDS
+def run_keys(codes: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length that fits: the hashes of all runs of so many words, the same with numbers left
+    open, and how many numbers each run holds."""
+    number = (codes & np.uint64(NUMBER)) > 0
     powers, inverse = (np.cumprod(np.full(len(codes), base, np.uint64)) for base in (_STEP, pow(_STEP, -1, 1 << 64)))
-    sums = np.append(np.uint64(0), np.cumsum((values ^ (values >> np.uint64(29))) * powers))
+    filled = np.append(0, np.cumsum(number))
+    exact, opened = codes & ~_KINDS, np.where(number, np.uint64(NUMBER), codes & ~_KINDS)
+    sums = [np.append(np.uint64(0), np.cumsum((values ^ (values >> np.uint64(29))) * powers)) for values in (exact, opened)]
     for length in lengths:
         if length <= len(codes):
-            hashes = (sums[length:] - sums[:-length]) * inverse[: len(codes) - length + 1] + np.uint64(length)
-            yield length, hashes ^ (hashes >> np.uint64(32))
+            hashes = [(s[length:] - s[:-length]) * inverse[: len(codes) - length + 1] + np.uint64(length) for s in sums]
+            yield length, *(h ^ (h >> np.uint64(32)) for h in hashes), filled[length:] - filled[:-length]
 
 
 def windows_of(texts: DataFrame, wanted: tuple[np.ndarray, list[int]] | None = None) -> DataFrame:
@@ -109,9 +116,13 @@ def windows_of(texts: DataFrame, wanted: tuple[np.ndarray, list[int]] | None = N
                         own = [(i, hashes[i].astype(np.int64).item(), signed[i : i + WINDOW][slot[i : i + WINDOW]].tolist(), None) for i in np.flatnonzero(found).tolist()]
                 lengths = wanted[1] if wanted is not None else [len(codes)] if total < FEWEST_WINDOWS else []
                 if lengths and len(codes):
-                    for length, keys in run_keys(codes, lengths):
+                    number, values = (codes & np.uint64(NUMBER)) > 0, (codes & ~_KINDS).astype(np.int64)
+                    for length, keys, opened, numbers in run_keys(codes, lengths):
                         held = np.unique(keys if wanted is None else keys[among(keys)])
                         own += [(0, key, [], length) for key in held.astype(np.int64).tolist()]
+                        template = (numbers > 0) & (length - numbers >= PLAIN)
+                        for i in np.flatnonzero(template if wanted is None else template & among(opened)).tolist():
+                            own.append((i, opened[i].astype(np.int64).item(), values[i : i + length][number[i : i + length]].tolist(), length))
                 if own:
                     text_hash = np.uint64(xxhash.xxh64_intdigest(text, 42)).astype(np.int64).item()
                     rows += [(doc_id, text_hash, *window, max(1, total), words) for *window, words in own]
@@ -133,15 +144,27 @@ def window_bitmap(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
     return bitmap, sorted({length for row in chunks for length in row.lengths})
 
 
+def without_common_runs(found: DataFrame, documents: DataFrame) -> DataFrame:
+    """Leave out the runs (``words`` is not null) that many different texts hold."""
+    found = stored(found)
+    most = max(RARE_TEXTS, int(documents.count() * RARE_SHARE))
+    common = (found.where("words IS NOT NULL").select("window", "text_hash").distinct()
+              .groupBy("window").count().where(F.col("count") > most).select("window"))
+    return found.where("words IS NULL").unionByName(found.where("words IS NOT NULL").join(common, "window", "left_anti"))
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: doc_id, text_hash, item_id and ``coverage``, the share
     of the item's windows that the document holds in line and with consistent slots.
 
-    Items with too few windows are also found by all their words in a row, whatever their number:
-    an item of one word is held by every document with that word. Null and empty texts on either
-    side match nothing. Repeated documents count once for each id."""
+    Items with too few windows are also found by all their words in a row, with other numbers too if enough
+    other words are left, unless many different texts hold that run. Null and empty texts on either side match
+    nothing. Repeated documents count once for each id."""
     items = windows_of(benchmark.select(F.col("item_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots"), "windows", "words").dropna(subset=["item_id"]).dropDuplicates(["item_id", "item_place", "window"])
-    found = windows_of(documents, window_bitmap(items)).drop("windows", "words").join(items, "window")
+    wanted = window_bitmap(items)
+    found = windows_of(documents, wanted).drop("windows", "words").join(items, "window")
+    if wanted[1]:
+        found = without_common_runs(found, documents)
     # Both lists are bounded by the item's length.
     lined = found.groupBy("doc_id", "text_hash", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.collect_set("item_place").alias("held"),

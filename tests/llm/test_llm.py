@@ -133,6 +133,20 @@ def test_short_and_slotted_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(i, i, 1.0) for i in range(len(items))}
 
 
+def test_short_items_with_other_numbers_are_found(spark):
+    texts = ["So what is 12 plus 30 in total? Tell me", "what is 5 plus 7 in total?", "what is 12 minus 30 in total?", "Add 9 8 now"]
+    benchmark = spark.createDataFrame([(1, "What is 5 plus 7 in total?"), (2, "Add 3 4 now"), (3, "what is 5 plus 5 in total")], "item_id bigint, text string")
+    found = decontamination.leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 1), (1, 1)}
+
+
+def test_common_words_are_no_leak(spark):
+    texts = [f"Letter {i} came from Paris this morning" for i in range(30)] + ["What is the capital of France?"] * 30
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "What is the capital of France?")], "item_id bigint, text string")
+    kept = decontamination.without_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), benchmark)
+    assert {r.doc_id for r in kept.collect()} == set(range(30))  # copies of one text don't make its question common
+
+
 def test_a_repeated_phrase_is_not_a_whole_item(spark):
     words = "the long road to the old mill runs along a quiet river under tall green trees".split()
     texts = [" and then again ".join([" ".join(words[:8])] * 6), " ".join(words[:8]) + " so " + " ".join(words[5:])]
