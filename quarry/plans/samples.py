@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import seeded_fraction, seeded_fraction_sql
 from quarry.operators import vectors as V
 from quarry.operators.evaluation import class_report
+from quarry.operators.monotone import monotone_fit
 from quarry.operators.neighbours import nearest_rows
 from quarry.session import read_table, scratch_path
 
@@ -638,16 +639,9 @@ def sample_gradient_descent_fits(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_isotonic_regression(spark: SparkSession, root: str) -> DataFrame:
     """Non-decreasing least-squares fit of target on slot 0 (pool adjacent violators)."""
-    from pyspark.ml.regression import IsotonicRegression
-
-    df = samples(spark, root)
     x0 = F.get(F.col("features"), 0).cast("double")
-    data = df.where(F.col("target").isNotNull() & x0.isNotNull() & ~F.isnan(x0)).select(
-        x0.alias("x"), F.col("target").alias("label"))
-    model = IsotonicRegression(isotonic=True, featuresCol="x").fit(data)
-    b = model.boundaries.toArray().tolist()
-    p = model.predictions.toArray().tolist()
-    return spark.createDataFrame(list(zip(b, p)), "boundary double, prediction double")
+    usable_rows = F.col("target").isNotNull() & x0.isNotNull() & ~F.isnan(x0)
+    return monotone_fit(samples(spark, root).where(usable_rows).select(x0.alias("x"), "target"), "x", "target")
 
 
 def sample_survival_regression(spark: SparkSession, root: str) -> DataFrame:

@@ -318,12 +318,19 @@ def welch_p_values(t: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(student_t_two_sided_p(t.to_numpy(), dof.to_numpy()))
 
 
+def variance(n: Column, total: Column, squares: Column) -> Column:
+    """Sample variance from exact sums of whole numbers; null for fewer than two rows."""
+    whole = lambda c: c.cast("decimal(20,0)")
+    spread = whole(n) * squares - whole(total) * whole(total)
+    return F.try_divide(spread.cast("double"), n.cast("double") * (n - 1))
+
+
 def page_view_ab_test(spark: SparkSession, root: str, peace: int = 0, window: int = 0,
                       alpha: float = 0.05) -> DataFrame:
     """Cumulative Welch t-test of latency between arms A and B after each daily batch.
 
-    Micro-batches add per (day, arm) count, sum and sum of squares; the merge accumulates
-    them over days (the last ``window`` days when set), leaves out the first ``peace`` days altogether, and
+    Micro-batches add per (day, arm) count, sum and sum of squares. These are whole numbers and kept
+    exactly, so variances lose no digits however many rows there are. The merge accumulates them over days (the last ``window`` days when set), leaves out the first ``peace`` days altogether, and
     stops after the first day whose p-value is below ``alpha``. While an arm has too few rows
     for a mean or variance, the statistics that need it are null.
     """
@@ -332,10 +339,10 @@ def page_view_ab_test(spark: SparkSession, root: str, peace: int = 0, window: in
     _utc(spark)
 
     def partial(batch: DataFrame, _id: int) -> DataFrame:
-        x = F.col("latency_ms").cast("double")
+        x = F.col("latency_ms").cast("long")
         return (batch.where(F.col("arm").isNotNull() & F.col("latency_ms").isNotNull())
                 .groupBy(F.to_date(F.window("logged_at", "1 day").start).alias("batch_day"), "arm")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"), F.sum(x * x).alias("ss")))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"), F.sum((x * x).cast("decimal(20,0)")).alias("ss")))
 
     p_udf = pandas_udf(welch_p_values, "double")
 
@@ -352,8 +359,7 @@ def page_view_ab_test(spark: SparkSession, root: str, peace: int = 0, window: in
         stats = cum.select(
             "batch_day", "_k", F.col("n_A").cast("long").alias("n_a"), F.col("n_B").cast("long").alias("n_b"),
             F.try_divide("s_A", "n_A").alias("mean_a"), F.try_divide("s_B", "n_B").alias("mean_b"),
-            F.try_divide(F.col("ss_A") - F.try_divide(F.col("s_A") * F.col("s_A"), F.col("n_A")), F.col("n_A") - 1).alias("var_a"),
-            F.try_divide(F.col("ss_B") - F.try_divide(F.col("s_B") * F.col("s_B"), F.col("n_B")), F.col("n_B") - 1).alias("var_b"))
+            *[variance(F.col(f"n_{a}"), F.col(f"s_{a}"), F.col(f"ss_{a}")).alias(f"var_{a.lower()}") for a in ("A", "B")])
         se_a = F.try_divide("var_a", "n_a")
         se_b = F.try_divide("var_b", "n_b")
         stats = stats.withColumn("t", F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(se_a + se_b)))

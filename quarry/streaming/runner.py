@@ -25,15 +25,13 @@ log = logging.getLogger(__name__)
 BATCH_COLUMN = "_batch"
 
 
-def table_stream(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Read the Parquet table ``<root>/<name>.parquet`` as a file stream (schema from the
-    table itself); new files added under the same path arrive as new micro-batches."""
+    table itself); new files added under the same path arrive as new micro-batches. A micro-batch has at
+    most ``max_files_per_trigger`` files, so the first one isn't the whole of a large table."""
     path = os.path.join(root, f"{name}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     # A glob lets the stream address a table stored as a single file or as a folder; this one
     # matches the table alone, not names that only begin like it.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

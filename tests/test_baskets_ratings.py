@@ -40,6 +40,9 @@ def test_frequent_itemsets_and_rules_brute_force(spark, small):
     assert got == expected
     n = len(sets)
     rules = B.basket_association_rules(spark, small).collect()
+    complete = {(tuple(x for x in s if x != c), c) for s, freq in expected.items() if len(s) > 1 for c in s
+                if freq / expected[tuple(x for x in s if x != c)] >= 0.8}
+    assert {(tuple(r["antecedent"]), r["consequent"]) for r in rules} == complete
     for r in rules:
         ante = tuple(r["antecedent"])
         both = tuple(sorted(ante + (r["consequent"],)))
@@ -62,7 +65,12 @@ def test_sequential_patterns_support(spark, small):
                 i += 1
         return i == len(pat)
 
-    for r in B.basket_sequential_patterns(spark, small).collect():
+    found = B.basket_sequential_patterns(spark, small).collect()
+    items = sorted(set().union(*(s for seq in seqs.values() for s in seq)))
+    shapes = [[[a]] for a in items] + [[[a], [b]] for a in items for b in items] + [[[a, b]] for a, b in combinations(items, 2)]
+    frequent = {str(pat) for pat in shapes if sum(contains(s, pat) for s in seqs.values()) >= need}
+    assert frequent == {str([sorted(x) for x in r["sequence"]]) for r in found if sum(map(len, r["sequence"])) <= 2}
+    for r in found:
         pat = [list(x) for x in r["sequence"]]
         assert sum(len(x) for x in pat) <= 3
         freq = sum(1 for s in seqs.values() if contains(s, pat))
@@ -92,6 +100,15 @@ def test_als_errors_stay_in_bounds(spark, scale):
     assert math.sqrt(((implicit.prediction - implicit.liked.astype(float)) ** 2).mean()) < 0.6
 
 
+def test_recommendations_beat_random_order(spark, medium):
+    recs = R.movie_recommend_top_n(spark, medium).toPandas()
+    assert (recs.groupby("member_id").size() == 10).all()
+    ratings = duck(medium, "SELECT member_id, movie_id, rating FROM ratings WHERE rating IS NOT NULL")
+    recommended = ratings.merge(recs, on=["member_id", "movie_id"])
+    # What members rated themselves among their recommendations, against all that they rated.
+    assert len(recommended) > 30 and recommended.rating.mean() > ratings.rating.mean() + 0.3
+
+
 def test_recommend_top_n(spark, small):
     recs = R.movie_recommend_top_n(spark, small).toPandas()
     members = duck(small, "SELECT DISTINCT member_id FROM ratings WHERE rating IS NOT NULL")

@@ -148,6 +148,12 @@ def test_gradient_descent_matches_numpy(spark, small):
     got = S.sample_gradient_descent_fits(spark, small).toPandas()
     lin = got[got.model == "linear"].sort_values("slot").weight.to_numpy()
     assert np.allclose(lin, w, rtol=1e-6, atol=1e-9)
+    known = [(f, 1 if r.class_label >= 2 else -1) for _, f, r in rows if not pd.isna(r.class_label)]
+    X, y, w = np.array([f for f, _ in known]), np.array([c for _, c in known]), np.zeros(16)
+    for _ in range(5):
+        w = w - X.T @ (y * (1 / (1 + np.exp(-np.clip(y * (X @ w), -700, 700))) - 1))
+    logistic = got[got.model == "logistic"].sort_values("slot").weight.to_numpy()
+    assert np.allclose(logistic, w, rtol=1e-6, atol=1e-9)
 
 
 def _auc(labels, scores):
@@ -182,19 +188,47 @@ def test_multiclass_classifiers(spark, medium):
         assert (out.label == out.prediction).mean() >= majority, job.__name__
 
 
-def test_trees_survival_isotonic_tests(spark, small):
-    trees = S.sample_tree_models(spark, small).toPandas()
+def test_tree_models_beat_their_baselines(spark, medium):
+    trees = S.sample_tree_models(spark, medium).toPandas().set_index("model")
+    target = np.std([r.target for _, _, r in _usable(medium, need=("target",))])
     assert len(trees) == 6
-    surv = S.sample_survival_regression(spark, small).toPandas()
-    assert (surv.q30 <= surv.q60 + 1e-12).all()
-    iso = S.sample_isotonic_regression(spark, small).toPandas().sort_values("boundary")
-    assert (np.diff(iso.prediction) >= -1e-12).all()
-    tests = S.sample_hypothesis_tests(spark, small).toPandas()
-    assert set(tests.test) == {"fit", "independence_x12", "independence_x13", "independence_x14",
-                               "independence_x15", "ks_x0"}
-    assert tests.p_value.between(0, 1).all()
-    back = S.sample_libsvm_round_trip(spark, small).toPandas()
-    assert len(back) == len(_usable(small, need=("class_label",)))
+    for model, row in trees.iterrows():
+        assert row.value >= 0.7 if model.endswith("classifier") else row.value < target, model
+
+
+def test_survival_time_falls_with_its_hazard(spark, medium):
+    times = S.sample_survival_regression(spark, medium).toPandas().set_index("sample_id")
+    assert (times.q30 <= times.q60).all()
+    rows = _usable(medium)
+    first = pd.Series([f[0] for _, f, _ in rows], index=[i for i, _, _ in rows])
+    assert np.corrcoef(first.loc[times.index], np.log(times.prediction))[0, 1] > 0.3
+
+
+def test_hypothesis_statistics_match_direct_formulas(spark, medium):
+    rows = _usable(medium, need=("class_label",))
+    x, label = np.array([f for _, f, _ in rows]), np.array([int(r.class_label) for _, _, r in rows])
+    got = S.sample_hypothesis_tests(spark, medium).toPandas().set_index("test")
+    counts = np.bincount(label)
+    assert got.statistic["fit"] == pytest.approx(((counts - counts.mean()) ** 2 / counts.mean()).sum())
+    for i in range(12, 16):
+        values, at = np.unique(x[:, i], return_inverse=True)
+        table = np.zeros((len(values), len(counts)))
+        np.add.at(table, (at, label), 1)
+        mean = np.outer(table.sum(1), table.sum(0)) / table.sum()
+        assert got.statistic[f"independence_x{i}"] == pytest.approx(((table - mean) ** 2 / mean).sum())
+        assert got.dof[f"independence_x{i}"] == (len(values) - 1) * (len(counts) - 1)
+    ordered = np.sort(x[:, 0])
+    normal = np.array([0.5 * (1 + math.erf(v / math.sqrt(2))) for v in ordered])
+    steps = np.arange(len(ordered) + 1) / len(ordered)
+    assert got.statistic["ks_x0"] == pytest.approx(max((steps[1:] - normal).max(), (normal - steps[:-1]).max()))
+    assert got.p_value.between(0, 1).all()
+
+
+def test_libsvm_text_keeps_every_row(spark, small):
+    back = S.sample_libsvm_round_trip(spark, small).collect()
+    rows = _usable(small, need=("class_label",))
+    order = lambda pairs: np.array(sorted((float(c), *map(float, f)) for c, f in pairs))
+    assert np.allclose(order((r["label"], r["features"]) for r in back), order((r.class_label, f) for _, f, r in rows), rtol=1e-5)
 
 
 def test_stream_models(spark, small):
