@@ -4,6 +4,9 @@ Categories are predicted one after another. Each has a linear model on the words
 the probabilities of the categories before it. In training these probabilities come from models
 that did not see the row, so later models learn how far earlier ones can be trusted. An L1 penalty
 leaves weights on few words; scoring looks up only those.
+
+Where only toxicity itself is labelled, the earlier categories are found among the toxic rows: kinds that
+share the words which set toxic texts apart.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from quarry.session import read_table
 
 TRAINING_ROWS = 2_000
 FOLDS = 4
+KINDS = 2
 STEMS = (4, 5, 6)
 LEAST_ROWS = 8  # of the sample that a word must occur in
 COMMON = 0.1  # words in a larger share of the sample are scaled down, so that the fit converges soon
@@ -30,13 +34,6 @@ PENALTY = 1e-3
 THRESHOLD = 0.15  # the penalty keeps probabilities low; clean texts stay well below
 _WORD = re.compile(r"\w+")
 
-#: Terms that assign a toxic document to a category when only "toxic" itself is labelled.
-CATEGORY_TERMS = {
-    "insult": ["clown", "idiot", "loser", "moron", "scum"],
-    "contempt": ["disgusting", "pathetic", "stupid", "trash", "worthless"],
-}
-
-
 def text_words(text: str | None) -> set[str]:
     """The different words of a text, and their beginnings, which inflected forms share."""
     words = set(_WORD.findall(text.lower())) if text else set()
@@ -63,8 +60,34 @@ class Chain:
         return score
 
 
-def train_chain(sample: DataFrame, categories: list[str]) -> Chain:
-    """Fit the chain on a bounded sample: (doc_id, text) and a 0/1 column for each category."""
+def kinds_of(x: Sparse, y: np.ndarray, kinds: int, steps: int = 20) -> np.ndarray:
+    """Part the rows with y = 1 into ``kinds`` groups with similar words: a 0/1 column for each. Words count by
+    how much more often these rows have them than the others do. Equal rows in equal order give equal groups."""
+    found = np.zeros((len(y), kinds))
+    if not y.any():
+        return found
+    often = [(x.take(chosen).dot_rows(np.ones(int(chosen.sum()))) + 0.5) / (chosen.sum() + 1) for chosen in (y > 0, y == 0)]
+    telling = np.maximum(np.log(often[0] / often[1]), 0)
+    own = x.take(y > 0)
+    values = own.values * telling[own.columns]
+    size = np.sqrt(np.bincount(own.rows, values**2, own.shape[0]))
+    own = Sparse(own.rows, own.columns, values / np.maximum(size, 1e-12)[own.rows], own.shape)
+    middle = own.dot(own.dot_rows(np.ones(own.shape[0])))
+    likeness = own.dot(own.dot_rows((np.arange(own.shape[0]) == middle.argmax()).astype(float)))[:, None]
+    while likeness.shape[1] < kinds:  # begin with rows that are least like each other
+        next_row = np.arange(own.shape[0]) == likeness.max(axis=1).argmin()
+        likeness = np.column_stack([likeness, own.dot(own.dot_rows(next_row.astype(float)))])
+    for _ in range(steps):
+        group = likeness.argmax(axis=1)
+        centres = [own.dot_rows((group == k).astype(float)) for k in range(kinds)]
+        likeness = np.column_stack([own.dot(c / max(float(np.linalg.norm(c)), 1e-12)) for c in centres])
+    found[np.flatnonzero(y > 0), likeness.argmax(axis=1)] = 1
+    return found
+
+
+def train_chain(sample: DataFrame, categories: list[str], kinds: int = 0) -> Chain:
+    """Fit the chain on a bounded sample: (doc_id, text) and a 0/1 column for each category. With ``kinds``, so
+    many groups are found among the rows of the last category and predicted before it (kind_1, kind_2, ...)."""
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,10 +107,15 @@ def train_chain(sample: DataFrame, categories: list[str]) -> Chain:
     base = Sparse(row[used], number[column[used]] if len(column) else column, scale[number[column[used]]] if len(column) else np.empty(0), (len(rows), len(kept)))
     fold = np.arange(len(rows)) % FOLDS
 
+    truth = {c: np.array([r[c] for r in rows], float) for c in categories}
+    if kinds:
+        last = categories[-1]
+        groups = kinds_of(base, truth[last], kinds)
+        truth = {c: truth[c] for c in categories[:-1]} | {f"kind_{k + 1}": groups[:, k] for k in range(kinds)} | {last: truth[last]}
+
     earlier = np.empty((len(rows), 0))
     links = []
-    for name in categories:
-        y = np.array([r[name] for r in rows], float)
+    for name, y in truth.items():
         extra = earlier.shape[1]
         x = Sparse(np.concatenate([base.rows, np.repeat(np.arange(len(rows)), extra)]), np.concatenate([base.columns, np.tile(np.arange(extra) + len(kept), len(rows))]).astype(np.int64), np.concatenate([base.values, earlier.reshape(-1)]), (len(rows), len(kept) + extra))
         if len(set(y.tolist())) < 2:  # nothing to learn: the one class seen, or never without rows
@@ -118,15 +146,10 @@ def toxicity(text: Column | str, chain: Chain) -> Column:
     return score.asNondeterministic()(text)  # so that a filter on the result doesn't run it twice
 
 
-def categorised_sample(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Labelled texts with a column for each category of CATEGORY_TERMS, and ``toxic``."""
-    sample = labelled_sample(documents, labels, "toxic", rows).withColumnRenamed("y", "toxic")
-    return sample.withColumns({name: (F.col("toxic") * F.lower("text").rlike(rf"\b({'|'.join(terms)})\b").cast("int")) for name, terms in CATEGORY_TERMS.items()}).fillna(0)
-
-
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """The toxic documents, with the probability of every category."""
     documents = read_table(spark, root, "documents")
-    chain = train_chain(categorised_sample(documents, read_table(spark, root, "labels")), [*CATEGORY_TERMS, "toxic"])
+    sample = labelled_sample(documents, read_table(spark, root, "labels"), "toxic", TRAINING_ROWS).withColumnRenamed("y", "toxic")
+    chain = train_chain(sample, ["toxic"], KINDS)
     scored = documents.select("doc_id", toxicity("text", chain).alias("p"))
     return scored.where(F.col("p.toxic") >= THRESHOLD).select("doc_id", F.lit(True).alias("is_toxic"), "p.*")

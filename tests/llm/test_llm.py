@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from quarry.llm import (decontamination, licence_texts, licences, line_templates, quality_rules, range_coder, simhash, source_mix,
+from quarry.llm import (decontamination, licence_texts, licences, line_templates, linear, quality_rules, range_coder, simhash, source_mix,
                         token_counts, token_files, toxicity, warc)
 from quarry.llm.bpe import IdEncoder, tokenizer_file
 
@@ -302,13 +302,24 @@ def test_text_without_spaces_is_read_to_its_end():
 
 def test_toxicity_chain_on_unseen_rows(spark, odd):
     rows = labelled(spark, lambda words: " ".join([*words, "idiot", "worthless"]), 2)
-    sample = toxicity.categorised_sample(rows.where("doc_id < 200"), rows.selectExpr("doc_id", "bad AS toxic"))
-    chain = toxicity.train_chain(sample, [*toxicity.CATEGORY_TERMS, "toxic"])
+    chain = toxicity.train_chain(rows.where("doc_id < 200").withColumnRenamed("bad", "toxic"), ["toxic"], toxicity.KINDS)
+    assert [name for name, *_ in chain.links] == ["kind_1", "kind_2", "toxic"]
     scored = rows.where("doc_id >= 200").select("bad", toxicity.toxicity("text", chain)["toxic"].alias("p")).collect()
     assert all((r.p >= toxicity.THRESHOLD) == bool(r.bad) for r in scored)
     assert odd.select(toxicity.toxicity("text", chain)["toxic"].alias("p")).where("p >= 0.5").count() == 0
 
 
+def test_kinds_of_toxic_rows_share_their_words():
+    # Made-up word numbers: 0 and 1 stand in one kind of marked rows, 2 and 3 in the other, 4 to 9 anywhere.
+    rng = random.Random(5)
+    held = [[*((0, 1) if i % 4 == 0 else (2, 3) if i % 4 == 1 else ()), *rng.sample(range(4, 10), 3)] for i in range(200)]
+    x = linear.Sparse(np.repeat(np.arange(200), [len(h) for h in held]), np.array(sum(held, [])), np.ones(sum(map(len, held))), (200, 10))
+    marked = np.arange(200) % 4 < 2
+    groups = toxicity.kinds_of(x, marked.astype(float), 2)
+    assert (groups.sum(axis=1) == marked).all() and {tuple(groups[i::4].sum(axis=0)) for i in (0, 1)} == {(50, 0), (0, 50)}
+    assert not toxicity.kinds_of(x, np.zeros(200), 2).any()
+
+
 def test_warc_derivatives_refer_to_their_response(spark):
     page = b"<html><title>A &amp; B</title><script>x</script><p>One<p>Two <a href='/next'>more</a></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Source: made up\r\n\r\n" + page
