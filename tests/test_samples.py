@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import samples as S
 from tests.conftest import assert_same_rows, duck
@@ -325,3 +326,15 @@ def test_stream_logistic_weights_follow_full_gradient_steps(spark):
         got = got - np.array(gradient(got.tolist())) / math.sqrt(t)
         exact = exact - x.T @ (1 / (1 + np.exp(-(x @ exact))) - y) / 500 / math.sqrt(t)
     assert np.allclose(got, exact, atol=0.02)
+
+
+def test_close_points_are_not_broadcast(spark):
+    """The copies that points have in other cells outnumber the points, which are all that Spark goes by."""
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.normal(size=(300, 4)) * 0.3, [[0.6, 0.0, -0.6, 0.3]] * 3, [[1e9, 0.0, 0.0, 0.0]]])
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id bigint, p array<double>")
+    got = S.euclidean_pairs(rows, "id", [F.col("p")[i] for i in range(4)], 0.3)
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+    distance = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    near = {(a, b) for a, b in zip(*np.nonzero(distance < 0.3)) if a < b}
+    assert near and sorted((r["a"], r["b"]) for r in got.collect()) == sorted(near)
