@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.evaluation import binary_metrics
 from quarry.operators.topk import cumulative_sums, top_k_per_group
-from quarry.plans.reviews import jaccard_pairs
+from quarry.operators.set_pairs import jaccard_pairs
 
 
 def test_cumulative_sums_across_ranges(spark):
