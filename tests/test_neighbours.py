@@ -29,6 +29,8 @@ def share_within(rows, truth, k):
 
 
 def euclidean(points):
+    if not points:
+        return {}
     x = np.array(list(points.values()), float).reshape(len(points), -1)
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
     ids = list(points)
