@@ -7,7 +7,7 @@ stretch, so the rows of a hot key are spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,19 +29,28 @@ def last_before(rows: DataFrame, key: str, time: str, order: list[str], value: s
 def sessions(events: DataFrame, key: str, time: str, tie: str, value: str, gap: str,
              stretch: str = "1 hour") -> DataFrame:
     """Group the events of each key into sessions; a new one begins ``gap`` or more after the event
-    before. Returns key, session_start, session_end, events, and the first and last ``value``."""
+    before. Returns key, session_start, session_end, events, and the first and last ``value``.
+
+    Only the first and last row of each session leave the sorted rows, so a task never sorts an
+    event with more than one copy of its value."""
     pause = F.expr(f"INTERVAL {gap}")
 
-    def grouped(df: DataFrame, within: list[str]) -> DataFrame:
-        order = Window.partitionBy(*within).orderBy("first", "last")
-        begins = F.coalesce(F.col("first.at") >= F.lag("last.at").over(order) + pause, F.lit(True))
-        numbered = df.withColumn("_begins", begins.cast("int")).withColumn("_session", F.sum("_begins").over(order))
-        return numbered.groupBy(*within, "_session").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")).drop("_session")
-
-    event = F.struct(F.col(time).alias("at"), F.col(tie).alias("tie"), F.col(value).alias("value"))
-    single = events.select(key, F.window(time, stretch).start.alias("_stretch"), event.alias("first"),
-                           event.alias("last"), F.lit(1).cast("long").alias("events"))
-    return grouped(grouped(single, [key, "_stretch"]), [key]).select(
-        key, F.col("first.at").alias("session_start"), F.col("last.at").alias("session_end"), "events",
-        F.col("first.value").alias("first_value"), F.col("last.value").alias("last_value"))
+    def joined(df: DataFrame, within: list[str], start: str, end: str, first: str, last: str, events: Column) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy(start, tie)
+        so_far = F.sum(events).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        edges = df.select(
+            "*", so_far.alias("_so_far"),
+            F.coalesce(F.col(start) >= F.lag(end).over(order) + pause, F.lit(True)).alias("_begins"),
+            F.coalesce(F.lead(start).over(order) >= F.col(end) + pause, F.lit(True)).alias("_ends")).where("_begins OR _ends")
+        closing = F.struct(F.col(end).alias("end"), F.col(last).alias("last"), F.col("_so_far").alias("so_far"))
+        return (edges.withColumn("_closing", F.when(F.col("_ends"), closing).otherwise(F.lead(closing).over(order)))
+                .where("_begins")
+                .select(*within, F.col(start).alias("_start"), tie, F.col("_closing.end").alias("_end"),
+                        F.col(first).alias("_first"), F.col("_closing.last").alias("_last"),
+                        (F.col("_closing.so_far") - F.col("_so_far") + events).alias("_events")))
+
+    cut = events.select(key, time, tie, value, F.window(time, stretch).start.alias("_stretch"))
+    parts = joined(cut, [key, "_stretch"], time, time, value, value, F.lit(1).cast("long"))
+    return joined(parts.drop("_stretch"), [key], "_start", "_end", "_first", "_last", F.col("_events")).select(
+        key, F.col("_start").alias("session_start"), F.col("_end").alias("session_end"), F.col("_events").alias("events"),
+        F.col("_first").alias("first_value"), F.col("_last").alias("last_value"))
