@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import IdEncoder, tokenizer_file
+from quarry.llm.bpe import load_encoder, tokenizer_file
 from quarry.llm.range_coder import decode_block, encode_block
 from quarry.session import read_table, scratch_path
 
@@ -33,7 +33,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     alone. A block closes with the document that fills it, so no document is split."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = IdEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = load_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         vocabulary = encoder.tokenizer.get_vocab_size()
         stretch, block, before = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
@@ -46,8 +46,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _BLOCKS)], schema=_BLOCKS)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts.append(encoder.encode(text.as_py()) + end)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
+                parts.append(ids + end)
                 doc_ids.append(doc_id)
                 size += len(parts[-1]) // 4
                 if size >= BLOCK_IDS:

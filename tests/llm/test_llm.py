@@ -8,11 +8,12 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from quarry.llm import (decontamination, licence_texts, licences, line_templates, linear, quality_rules, range_coder, simhash, source_mix,
+from quarry.llm import (bpe, decontamination, licence_texts, licences, line_templates, linear, quality_rules, range_coder, simhash, source_mix,
                         token_counts, token_files, toxicity, warc)
 from quarry.llm.bpe import IdEncoder, tokenizer_file
 
@@ -53,6 +54,22 @@ def test_every_prefix_has_the_library_count(tokenizer):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_batches_ask_for_each_word_once(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "STRETCH", 2000)
+    encoder, asked = IdEncoder(tokenizer_file("byte_bpe_50k.json")), []
+    ask = encoder.ask
+    encoder.ask = lambda word: asked.append(word) or ask(word)
+    texts = [None, "", "one word, and one word more.\nAnd one word", *made_up_texts(2, 3000), None]
+    for _ in range(2):
+        ids = list(encoder.encode_all(pa.array(texts)))
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(asked) == len(set(asked)) and {" word", ",", "."} <= set(asked) and " word," not in asked
+    monkeypatch.setattr(bpe, "WORDS", 5)  # a full store gives the same ids
+    small = IdEncoder(tokenizer_file("byte_bpe_50k.json"))
+    assert list(small.encode_all(pa.array(texts))) == ids and len(small.words) == len(small.ids) == 5
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
+
+
 def test_token_counts_of_odd_rows(odd, empty, tokenizer):
     path = tokenizer_file("byte_bpe_50k.json")
     rows = token_counts.count_tokens(odd, path, 5).select("text", "tokens.n_tokens").collect()
